@@ -1,0 +1,47 @@
+"""Equi-joins that broadcast a side only when its size is proven small.
+
+A dimension such as the airport list does not grow with the data, so
+broadcasting it lets the large fact side join in place, with no shuffle and
+no exposure to skewed keys. The bound is checked by counting at most
+``max_rows + 1`` rows of the candidate side; beyond the bound the join falls
+back to a shuffle join, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is sent whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads no more than that)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def enrich_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    fact_key: str,
+    dimension_key: str,
+    how: str = "inner",
+    null_safe: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join every fact row to each matching dimension row; both keys are kept.
+
+    With ``null_safe`` a null key matches a null key, as a pandas merge does;
+    otherwise SQL equality drops null keys.
+    """
+    dim = maybe_broadcast(dimension, max_broadcast_rows)
+    left: Column = facts[fact_key]
+    right: Column = dim[dimension_key]
+    cond = left.eqNullSafe(right) if null_safe else left == right
+    return facts.join(dim, cond, how)
