@@ -23,7 +23,7 @@ def epoch_to_utc_text(seconds: Column | str) -> Column:
     The instant is shifted onto a zone-less timestamp before formatting, so
     the text does not depend on ``spark.sql.session.timeZone``.
     """
-    ntz = F.timestampadd("SECOND", col_of(seconds), _EPOCH_NTZ)
+    ntz = F.timestamp_add("SECOND", col_of(seconds), _EPOCH_NTZ)
     return F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
 
 
