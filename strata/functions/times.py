@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def col_of(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def epoch_to_utc_text(seconds: Column | str) -> Column:
     The instant is shifted onto a zone-less timestamp before formatting, so
     the text does not depend on ``spark.sql.session.timeZone``.
     """
-    ntz = F.timestamp_add("SECOND", col_of(seconds), _EPOCH_NTZ)
+    ntz = F.timestamp_add("SECOND", col_of(seconds), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
     return F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
 
 

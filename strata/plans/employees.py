@@ -219,3 +219,62 @@ def employees_title_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     create_row_filter_view(spark, employees.replace(".employees", ".employees_limited"),
                            employees, LIMITED_PREDICATE)
     return table.read()
+
+
+# ------------------------------------------------------------ reference SQL
+# Each version of the scenario stated as plain SQL over the HR export.
+
+EMPLOYEES_V0_SQL = "SELECT employee_id, employee_name, department, region FROM company_employees"
+EMPLOYEES_V1_SQL = f"SELECT *, CAST(NULL AS VARCHAR) AS employee_title FROM ({EMPLOYEES_V0_SQL}) v0"
+EMPLOYEES_V2_SQL = (f"SELECT employee_id, employee_name, department, region, "
+                    f"CASE WHEN employee_id IN (0, 2) THEN 'MGR' ELSE 'unknown' END AS employee_title "
+                    f"FROM ({EMPLOYEES_V0_SQL}) v0")
+EMPLOYEES_V3_SQL = (f"SELECT employee_id, employee_name, department, region, "
+                    f"CASE WHEN employee_id = 1 THEN 'CEO' ELSE employee_title END AS employee_title "
+                    f"FROM ({EMPLOYEES_V2_SQL}) v2")
+EMPLOYEES_V5_SQL = (f"SELECT employee_id, employee_name, department, region, "
+                    f"CASE WHEN employee_title = 'MGR' THEN 'Supervisor' ELSE employee_title END AS employee_title "
+                    f"FROM ({EMPLOYEES_V3_SQL}) v3")
+EMPLOYEES_V6_SQL = f"SELECT * FROM ({EMPLOYEES_V5_SQL}) v5 WHERE NOT coalesce(employee_id = 0, false)"
+
+EMPLOYEE_TITLE_COUNTS_SQL = (f"SELECT employee_title, count(employee_id) AS employee_count_by_title "
+                             f"FROM ({EMPLOYEES_V3_SQL}) v3 GROUP BY employee_title")
+
+CHANGE_FEED_5_6_SQL = f"""
+SELECT employee_id, employee_name, department, region, employee_title, 'update_preimage' AS _change_type,
+       CAST(5 AS BIGINT) AS _commit_version, TIMESTAMPTZ '2025-10-01 05:00:00+00' AS _commit_timestamp
+FROM ({EMPLOYEES_V3_SQL}) v4 WHERE employee_title = 'MGR'
+UNION ALL
+SELECT employee_id, employee_name, department, region, 'Supervisor', 'update_postimage',
+       CAST(5 AS BIGINT), TIMESTAMPTZ '2025-10-01 05:00:00+00'
+FROM ({EMPLOYEES_V3_SQL}) v4 WHERE employee_title = 'MGR'
+UNION ALL
+SELECT employee_id, employee_name, department, region, employee_title, 'delete',
+       CAST(6 AS BIGINT), TIMESTAMPTZ '2025-10-01 06:00:00+00'
+FROM ({EMPLOYEES_V5_SQL}) v5 WHERE employee_id = 0
+"""
+
+ENABLE_CHANGE_FEED_SQL = "SELECT 'delta.enableChangeDataFeed' AS key, 'true' AS value"
+
+GROUP_MEMBERSHIP_SQL = """
+SELECT principal, coalesce(bool_or(group_name = 'admins'), false) AS is_admin
+FROM group_members GROUP BY principal
+"""
+
+_IS_ADMIN = ("EXISTS (SELECT 1 FROM group_members m WHERE m.principal = r.reader "
+             "AND m.group_name = 'admins')")
+_READERS = "(SELECT 'user0000@corp.example' AS reader UNION ALL SELECT 'guest@corp.example') r"
+
+MASKED_VIEW_SQL = f"""
+SELECT r.reader, e.employee_id,
+       CASE WHEN {_IS_ADMIN} THEN e.employee_name ELSE 'REDACTED' END AS employee_name,
+       e.department, e.region, e.employee_title
+FROM {_READERS}, ({EMPLOYEES_V6_SQL}) e
+"""
+
+LIMITED_VIEW_SQL = f"SELECT * FROM ({EMPLOYEES_V6_SQL}) e WHERE employee_title = 'unknown'"
+
+FILTER_BY_GROUP_SQL = f"""
+SELECT r.reader, e.* FROM {_READERS}, ({EMPLOYEES_V6_SQL}) e
+WHERE {_IS_ADMIN} OR e.employee_title = 'unknown'
+"""

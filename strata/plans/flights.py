@@ -297,3 +297,65 @@ def describe_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, _ = build_gold(spark, data_dir, _tiers(spark))
     return route_counts(spark.table(gold))
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL over the input tables (registered as views under their names)
+# stating what each job returns; tests compare the jobs with it.
+
+SILVER_FLIGHTS_SQL = """
+SELECT f.date, f.delay, f.distance, upper(f.origin) AS origin, upper(f.destination) AS destination,
+       a.id, upper(a.ident) AS ident, a.type, a.name AS origin_name, a.latitude_deg, a.longitude_deg,
+       a.elevation_ft, a.continent, a.iso_country, a.iso_region, a.municipality, a.scheduled_service,
+       coalesce(a.gps_code, 'No Data') AS gps_code, coalesce(a.iata_code, 'No Data') AS iata_code,
+       coalesce(a.local_code, 'No Data') AS local_code, coalesce(a.home_link, 'No Data') AS home_link,
+       a.wikipedia_link, a.keywords
+FROM departure_delays f JOIN airports a ON upper(f.origin) = upper(a.ident)
+"""
+
+GOLD_FLIGHTS_SQL = f"""
+SELECT date, distance, origin, destination, ident, type, origin_name, continent, municipality,
+       scheduled_service, iata_code, local_code
+FROM ({SILVER_FLIGHTS_SQL}) s
+"""
+
+GOLD_SHORTCUT_SQL = f"""
+SELECT origin, destination, ident, origin_name, date, delay FROM ({SILVER_FLIGHTS_SQL}) s
+"""
+
+GOLD_PARTITION_LAYOUT_SQL = f"""
+SELECT origin, count(*) AS row_count FROM ({SILVER_FLIGHTS_SQL}) s GROUP BY origin
+"""
+
+ROUTE_FLIGHT_COUNTS_SQL = f"""
+SELECT origin, destination, count(*) AS flights FROM ({SILVER_FLIGHTS_SQL}) s GROUP BY origin, destination
+"""
+
+GOLD_EXTERNAL_COUNT_SQL = f"""
+SELECT count(*) AS managed_rows, count(*) AS external_rows FROM ({SILVER_FLIGHTS_SQL}) s
+"""
+
+ROWS_AFTER_DROP_SQL = f"""
+SELECT count(*) AS rows_after_drop, false AS external_exists FROM ({SILVER_FLIGHTS_SQL}) s
+"""
+
+FLIGHT_JOIN_COVERAGE_SQL = """
+SELECT f.origin, f.flight_rows, a.airport_rows IS NOT NULL AS matched,
+       coalesce(a.airport_rows, 0) AS airport_rows
+FROM (SELECT upper(origin) AS origin, count(*) AS flight_rows FROM departure_delays GROUP BY 1) f
+LEFT JOIN (SELECT upper(ident) AS origin, count(*) AS airport_rows FROM airports GROUP BY 1) a
+  ON f.origin = a.origin
+"""
+
+AIRPORTS_FILL_MISSING_SQL = """
+SELECT id, ident, coalesce(gps_code, 'No Data') AS gps_code, coalesce(iata_code, 'No Data') AS iata_code,
+       coalesce(local_code, 'No Data') AS local_code, coalesce(home_link, 'No Data') AS home_link,
+       elevation_ft, wikipedia_link, keywords
+FROM airports
+"""
+
+AIRPORTS_SQL = "SELECT * FROM airports"
+
+FLIGHTS_INFERRED_SQL = """
+SELECT CAST(date AS INTEGER) AS date, delay, distance, origin, destination FROM departure_delays
+"""

@@ -221,3 +221,116 @@ def state_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_states_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_states(read_table(spark, data_dir, "api_responses"))
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL over the input tables (registered as views under their names)
+# stating what each query returns; tests compare the queries with it.
+
+_JSON_BODIES = """
+WITH m AS (SELECT partition, sequenceNumber, enqueuedTime, decode(body) AS t FROM state_messages),
+j AS (SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'ARRAY' THEN CAST(t AS JSON) END AS js FROM m)
+"""
+
+
+def _string(i: int) -> str:
+    return f"CASE WHEN json_type(js, '$[{i}]') = 'VARCHAR' THEN json_extract_string(js, '$[{i}]') END"
+
+
+def _number(i: int) -> str:
+    return (f"CASE WHEN json_type(js, '$[{i}]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(js, '$[{i}]') AS DOUBLE) END")
+
+
+def _epoch(i: int) -> str:
+    return (f"CASE WHEN json_type(js, '$[{i}]') IN ('UBIGINT', 'BIGINT') "
+            f"THEN to_timestamp(CAST(json_extract(js, '$[{i}]') AS BIGINT)) END")
+
+
+def _boolean(i: int) -> str:
+    return f"CASE WHEN json_type(js, '$[{i}]') = 'BOOLEAN' THEN CAST(json_extract(js, '$[{i}]') AS BOOLEAN) END"
+
+
+PARSED_STATES_SQL = _JSON_BODIES + f"""
+SELECT partition, sequenceNumber, enqueuedTime,
+       {_string(0)} AS icao24, trim({_string(1)}, ' ') AS callsign, {_string(2)} AS origin_country,
+       {_epoch(3)} AS time_position, {_epoch(4)} AS last_contact,
+       {_number(5)} AS longitude, {_number(6)} AS latitude, {_number(7)} AS baro_altitude,
+       {_boolean(8)} AS on_ground, {_number(9)} AS velocity, {_number(10)} AS true_track,
+       {_number(11)} AS vertical_rate,
+       CASE WHEN json_type(js, '$[12]') = 'ARRAY' THEN CAST(json_extract(js, '$[12]') AS INTEGER[]) END AS sensors,
+       {_number(13)} AS geo_altitude, {_string(14)} AS squawk, {_boolean(15)} AS spi,
+       CASE WHEN json_type(js, '$[16]') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(js, '$[16]') AS INTEGER) END AS position_source
+FROM j
+"""
+
+POSITIONS_SQL = f"SELECT callsign, time_position, longitude, latitude FROM ({PARSED_STATES_SQL}) p"
+
+PARSE_REJECTS_SQL = """
+SELECT partition, sequenceNumber, enqueuedTime, decode(body) AS body FROM state_messages
+WHERE NOT CASE WHEN json_valid(decode(body)) AND json_type(decode(body)) = 'ARRAY'
+               THEN json_array_length(decode(body)) = 17 ELSE false END
+"""
+
+MESSAGES_BY_LAST_CONTACT_SQL = f"""
+SELECT icao24, callsign, time_position, last_contact, longitude, latitude FROM ({PARSED_STATES_SQL}) p
+ORDER BY last_contact DESC NULLS LAST
+"""
+
+AIRCRAFT_TRACK_SQL = f"""
+SELECT * FROM ({POSITIONS_SQL}) p WHERE callsign = '{DEFAULT_TRACK_CALLSIGN}'
+ORDER BY time_position DESC NULLS LAST
+"""
+
+CALLSIGN_LAST_SEEN_SQL = f"""
+SELECT callsign, max(time_position) AS last_time_position, count(*) AS messages
+FROM ({POSITIONS_SQL}) p WHERE callsign IS NOT NULL GROUP BY callsign
+"""
+
+RECENT_POSITIONS_SQL = f"""
+SELECT * FROM ({POSITIONS_SQL}) p WHERE time_position >= TIMESTAMPTZ '2025-09-28 23:00:00+00'
+"""
+
+POSITIONS_IN_BOX_SQL = f"""
+SELECT * FROM ({POSITIONS_SQL}) p
+WHERE latitude BETWEEN 24.396308 AND 49.384358 AND longitude BETWEEN -124.566009 AND -66.934570
+"""
+
+
+def latest_positions_sql(cutoff: str | None) -> str:
+    """Each callsign's rows at its greatest time at or after ``cutoff`` (UTC text)."""
+    where = "callsign IS NOT NULL AND time_position IS NOT NULL"
+    if cutoff:
+        where += f" AND time_position >= TIMESTAMPTZ '{cutoff}+00'"
+    return f"""
+SELECT r.callsign, r.time_position, r.longitude, r.latitude,
+       CAST(timezone('UTC', r.time_position) AS DATE) AS date_position
+FROM (SELECT * FROM ({POSITIONS_SQL}) p WHERE {where}) r
+JOIN (SELECT callsign, max(time_position) AS latest FROM ({POSITIONS_SQL}) p WHERE {where} GROUP BY callsign) l
+  ON r.callsign = l.callsign AND r.time_position = l.latest
+"""
+
+
+LATEST_POSITION_SQL = latest_positions_sql("2025-09-28 23:00:00")
+LATEST_POSITION_ALL_TIME_SQL = latest_positions_sql(None)
+HOURLY_SNAPSHOTS_SQL = " UNION ALL ".join(
+    latest_positions_sql(c) for c in ("2025-09-28 21:00:00", "2025-09-28 22:00:00", "2025-09-28 23:00:00"))
+
+NEWEST_MESSAGES_SQL = """
+SELECT decode(body) AS body, partition, "offset", sequenceNumber, enqueuedTime, partitionKey
+FROM state_messages ORDER BY enqueuedTime DESC, partition DESC, sequenceNumber DESC LIMIT 100
+"""
+
+PARSE_TEXT_SQL = """
+WITH p AS (SELECT string_split(regexp_replace(decode(body), '(^\\[)|(\\]$)', '', 'g'), ', ') AS a
+           FROM state_messages),
+f AS (SELECT list_transform(a, lambda x: replace(x, '"', '')) AS a FROM p)
+SELECT a[1] AS icao24, trim(a[2], ' ') AS callsign, a[3] AS origin_country,
+       strftime(timezone('UTC', to_timestamp(TRY_CAST(a[4] AS BIGINT))), '%Y-%m-%d %H:%M:%S') AS time_position,
+       strftime(timezone('UTC', to_timestamp(TRY_CAST(a[5] AS BIGINT))), '%Y-%m-%d %H:%M:%S') AS last_contact,
+       a[6] AS longitude, a[7] AS latitude, a[8] AS baro_altitude, a[9] AS on_ground, a[10] AS velocity,
+       a[11] AS true_track, a[12] AS vertical_rate, a[13] AS sensors, a[14] AS geo_altitude,
+       a[15] AS squawk, a[16] AS spi, a[17] AS position_source
+FROM f
+"""

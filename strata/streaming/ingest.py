@@ -123,3 +123,20 @@ def start_batch_history(messages: DataFrame, table: VersionedTable, checkpoint:
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# ------------------------------------------------------------ reference SQL
+# What the sink holds once every message has been ingested.
+
+INGESTED_MESSAGES_SQL = """
+SELECT decode(body) AS body, partition, "offset", sequenceNumber, enqueuedTime, partitionKey,
+       CAST(timezone('UTC', enqueuedTime) AS DATE) AS ingest_day
+FROM state_messages
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT strftime(CAST(timezone('UTC', enqueuedTime) AS DATE), '%Y%m%d') AS day_stamp, count(*) AS row_count
+FROM state_messages GROUP BY 1
+"""
+
+MESSAGE_COUNT_SQL = "SELECT count(*) AS row_count FROM state_messages"
