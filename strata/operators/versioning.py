@@ -96,16 +96,23 @@ class VersionedTable:
         self.data_dir = f"{self.root}/data"
         self.history_dir = f"{self.root}/history"
         self.changes_dir = f"{self.root}/changes"
+        self._cache: list[Version] | None = None
 
     # ------------------------------------------------------------ history
 
-    def _history_rows(self) -> list[Version]:
-        """All committed versions, oldest first. History is metadata: one row per version."""
+    def _history_rows(self, refresh: bool = False) -> list[Version]:
+        """All committed versions, oldest first. History is metadata: one row per version.
+
+        The list is kept after the first read and extended by this object's
+        own commits; write operations refresh it once before they start.
+        """
+        if self._cache is not None and not refresh:
+            return self._cache
         try:
             rows = (self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
                     .orderBy("version").collect())
         except AnalysisException:
-            return []
+            rows = []
         out = []
         for r in rows:
             out.append(Version(
@@ -116,8 +123,16 @@ class VersionedTable:
                 properties=dict(r.properties or {}), folders=list(r.folders or []),
                 write_id=r.write_id, has_changes=bool(r.has_changes),
                 row_count=r.row_count, run_id=r.run_id))
+        self._cache = out
         return out
 
+    def _fresh_latest(self) -> Version | None:
+        rows = self._history_rows(refresh=True)
+        return rows[-1] if rows else None
+
+    def _seen_run(self, run_id: str | None) -> bool:
+        return run_id is not None and any(v.run_id == run_id for v in self._history_rows())
+
     def exists(self) -> bool:
         return bool(self._history_rows())
 
@@ -152,7 +167,14 @@ class VersionedTable:
                folders, write_id, has_changes, row_count, run_id)
         (self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.history_dir))
-        return self.version(number)
+        committed = Version(version=number, timestamp=ts, operation=operation,
+                            parameters={k: str(v) for k, v in parameters.items()}, schema=schema,
+                            partition_columns=list(partition_columns),
+                            properties={k: str(v) for k, v in properties.items()},
+                            folders=list(folders), write_id=write_id, has_changes=has_changes,
+                            row_count=row_count, run_id=run_id)
+        self._history_rows().append(committed)
+        return committed
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
@@ -224,8 +246,8 @@ class VersionedTable:
                commit_time=None, operation: str = "CREATE TABLE AS SELECT",
                run_id: str | None = None) -> Version:
         """Write ``df`` as a new version: version 0, or a replacement of every row."""
-        prev = self.latest() if self.exists() else None
-        if prev is not None and run_id is not None and prev.run_id == run_id:
+        prev = self._fresh_latest()
+        if prev is not None and self._seen_run(run_id):
             return prev
         number = 0 if prev is None else prev.version + 1
         parts = list(partition_by or [])
@@ -243,10 +265,10 @@ class VersionedTable:
     def append(self, df: DataFrame, *, run_id: str | None = None, commit_time=None,
                operation: str = "WRITE") -> Version:
         """Add rows as a new version. A ``run_id`` already in history makes this a no-op."""
-        prev = self.latest() if self.exists() else None
+        prev = self._fresh_latest()
         if prev is None:
             return self.create(df, commit_time=commit_time, operation=operation, run_id=run_id)
-        if run_id is not None and any(v.run_id == run_id for v in self._history_rows()):
+        if self._seen_run(run_id):
             return prev
         number = prev.version + 1
         schema = prev.schema
@@ -268,6 +290,7 @@ class VersionedTable:
 
     def add_column(self, name: str, data_type: str, *, commit_time=None) -> Version:
         """Add a nullable column; rows of earlier writes read null in it."""
+        self._history_rows(refresh=True)
         prev = self.latest()
         if name in prev.schema.fieldNames():
             raise ValueError(f"column {name} already exists")
@@ -280,6 +303,7 @@ class VersionedTable:
 
     def set_properties(self, properties: dict, *, commit_time=None) -> Version:
         """Set table properties; this makes a version and leaves rows unchanged."""
+        self._history_rows(refresh=True)
         prev = self.latest()
         props = dict(prev.properties)
         props.update({k: str(v) for k, v in properties.items()})
@@ -301,8 +325,10 @@ class VersionedTable:
         All assignments and the predicate see the row as it was before the
         update, as in ``UPDATE t SET ... WHERE ...``.
         """
-        prev = self.latest()
-        if run_id is not None and any(v.run_id == run_id for v in self._history_rows()):
+        prev = self._fresh_latest()
+        if prev is None:
+            raise VersionError(f"no versioned table at {self.root}")
+        if self._seen_run(run_id):
             return prev
         number = prev.version + 1
         schema = prev.schema
@@ -344,8 +370,10 @@ class VersionedTable:
 
     def delete(self, where: Column | str, *, commit_time=None, run_id: str | None = None) -> Version:
         """Remove rows where ``where`` is true; rows where it is null stay."""
-        prev = self.latest()
-        if run_id is not None and any(v.run_id == run_id for v in self._history_rows()):
+        prev = self._fresh_latest()
+        if prev is None:
+            raise VersionError(f"no versioned table at {self.root}")
+        if self._seen_run(run_id):
             return prev
         number = prev.version + 1
         schema = prev.schema
