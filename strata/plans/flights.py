@@ -18,7 +18,7 @@ from strata.operators.joins import maybe_broadcast
 from strata.operators.transforms import drop_columns, fill_missing, upper_columns
 from strata.plans.tiers import Tiers
 from strata.sources.files import land_raw, table_location
-from strata.sources.tables import read_table, table_path
+from strata.sources.tables import read_table, spread_small_input, table_path
 
 # Column types of the two sources, used to type the text landed in bronze.
 FLIGHT_SCHEMA = {
@@ -162,7 +162,7 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_dir: str, tiers: Tiers) -> str:
     """Join the source tables into the silver table; returns its name."""
-    flights = read_table(spark, data_dir, "departure_delays")
+    flights = spread_small_input(read_table(spark, data_dir, "departure_delays"))
     airports = read_table(spark, data_dir, "airports")
     table = f"{tiers.silver}.{SILVER_TABLE}"
     write_silver(join_flights_to_airports(flights, airports), table)

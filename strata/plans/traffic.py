@@ -20,7 +20,7 @@ from strata.operators.positions import (SNAPSHOT_LOOKBACK_SECONDS, filter_recent
                                         last_seen, latest_positions, newest, track)
 from strata.operators.versioning import VersionedTable
 from strata.session import fresh_folder
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread_small_input
 
 POSITION_FIELDS = ["callsign", "time_position", "longitude", "latitude"]
 ENVELOPE_KEEP = ["partition", "sequenceNumber", "enqueuedTime"]
@@ -152,7 +152,7 @@ def _as_of(text: str = DEFAULT_AS_OF) -> Column:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "state_messages")
+    return spread_small_input(read_table(spark, data_dir, "state_messages"))
 
 
 def parse_state_text(spark: SparkSession, data_dir: str) -> DataFrame:
