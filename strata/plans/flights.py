@@ -95,7 +95,6 @@ def publish_gold(spark: SparkSession, silver_table: str, gold_table: str,
     managed table removes the files the external name points at.
     """
     gold = drop_columns(spark.table(silver_table), GOLD_DROPPED)
-    spark.sql(f"DROP TABLE IF EXISTS {gold_table}")
     (gold.hint("rebalance", "origin")
          .write.mode("overwrite").format("parquet").partitionBy("origin")
          .saveAsTable(gold_table))
@@ -299,6 +298,31 @@ def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_counts(spark.table(gold))
 
 
+# Minutes late from which a departure counts as delayed.
+DELAYED_MINUTES = 15
+
+
+def delay_summary(silver: DataFrame) -> DataFrame:
+    """Per (origin, destination): flights, reported delays, mean and worst delay, delayed count.
+
+    One aggregation with map-side partial results, so the hub airport's
+    routes are combined in every task before the shuffle.
+    """
+    reported = F.col("delay").isNotNull()
+    return (silver.groupBy("origin", "destination")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count("delay").alias("reported"),
+                 F.avg("delay").alias("mean_delay"),
+                 F.max("delay").alias("max_delay"),
+                 F.count(F.when(reported & (F.col("delay") >= DELAYED_MINUTES), 1)).alias("delayed")))
+
+
+def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights_df = spread_small_input(read_table(spark, data_dir, "departure_delays"))
+    silver = join_flights_to_airports(flights_df, read_table(spark, data_dir, "airports"))
+    return delay_summary(silver)
+
+
 # ------------------------------------------------------------ reference SQL
 # Plain SQL over the input tables (registered as views under their names)
 # stating what each job returns; tests compare the jobs with it.
@@ -359,3 +383,9 @@ AIRPORTS_SQL = "SELECT * FROM airports"
 FLIGHTS_INFERRED_SQL = """
 SELECT CAST(date AS INTEGER) AS date, delay, distance, origin, destination FROM departure_delays
 """
+
+ROUTE_DELAY_SUMMARY_SQL = f"""
+SELECT origin, destination, count(*) AS flights, count(delay) AS reported, avg(delay) AS mean_delay,
+       max(delay) AS max_delay, count(CASE WHEN delay >= {DELAYED_MINUTES} THEN 1 END) AS delayed
+FROM ({SILVER_FLIGHTS_SQL}) s GROUP BY origin, destination
+"""

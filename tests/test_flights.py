@@ -21,6 +21,7 @@ GOLD_QUERIES = [
     (flights.drop_external_table_keeps_data, flights.ROWS_AFTER_DROP_SQL),
     (flights.flight_join_coverage, flights.FLIGHT_JOIN_COVERAGE_SQL),
     (flights.airports_fill_missing, flights.AIRPORTS_FILL_MISSING_SQL),
+    (flights.route_delay_summary, flights.ROUTE_DELAY_SUMMARY_SQL),
 ]
 
 
