@@ -25,7 +25,7 @@ import datetime as dt
 import json
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,7 +64,6 @@ class Version:
     has_changes: bool
     row_count: int
     run_id: str | None
-    extra: dict = field(default_factory=dict)
 
     @property
     def change_feed_on(self) -> bool:
@@ -104,7 +103,8 @@ class VersionedTable:
         """All committed versions, oldest first. History is metadata: one row per version.
 
         The list is kept after the first read and extended by this object's
-        own commits; write operations refresh it once before they start.
+        own commits, which is exact under the one-writer-per-table model;
+        ``refresh=True`` re-reads it from storage.
         """
         if self._cache is not None and not refresh:
             return self._cache
@@ -127,7 +127,8 @@ class VersionedTable:
         return out
 
     def _fresh_latest(self) -> Version | None:
-        rows = self._history_rows(refresh=True)
+        """The latest version as this object knows it (one writer per table)."""
+        rows = self._history_rows()
         return rows[-1] if rows else None
 
     def _seen_run(self, run_id: str | None) -> bool:
@@ -290,7 +291,6 @@ class VersionedTable:
 
     def add_column(self, name: str, data_type: str, *, commit_time=None) -> Version:
         """Add a nullable column; rows of earlier writes read null in it."""
-        self._history_rows(refresh=True)
         prev = self.latest()
         if name in prev.schema.fieldNames():
             raise ValueError(f"column {name} already exists")
@@ -303,7 +303,6 @@ class VersionedTable:
 
     def set_properties(self, properties: dict, *, commit_time=None) -> Version:
         """Set table properties; this makes a version and leaves rows unchanged."""
-        self._history_rows(refresh=True)
         prev = self.latest()
         props = dict(prev.properties)
         props.update({k: str(v) for k, v in properties.items()})

@@ -17,7 +17,7 @@ from strata.plans.traffic import (DEFAULT_AS_OF, ENVELOPE_KEEP, POSITION_FIELDS,
                                   append_snapshot)
 from strata.functions.times import utc_timestamp
 from strata.session import fresh_folder
-from strata.streaming.ingest import (INGEST_COLUMNS, daily_views, live_counts, message_stream,
+from strata.streaming.ingest import (daily_views, live_counts, message_stream,
                                      read_sink, read_sink_files, run_ingest, start_batch_history,
                                      start_ingest)
 from strata.streaming.latest import start_latest_positions
@@ -111,5 +111,3 @@ def traffic_stream_to_snapshot(spark: SparkSession, data_dir: str,
     append_snapshot(table, latest_positions(parsed, utc_timestamp(as_of)), run_id=f"snapshot-{as_of}")
     return table.read()
 
-
-__all__ = ["INGEST_COLUMNS"]
