@@ -102,8 +102,8 @@ def scored(docs: DataFrame) -> DataFrame:
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
     training = saved(sample.select("words", sides.alias("side")).select("words", "side.*").where("weight > 0.001"), "weak-training")
     model = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True), Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, standardization=False),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=50, standardization=False),
     ]).fit(training)
     judged = model.transform(_with_words(rows.withColumn("votes", votes(F.col("text")))))
     score = vector_to_array("probability")[1]
