@@ -99,7 +99,8 @@ def near_links(prints: DataFrame) -> DataFrame:
 
     centres = variants(CENTRES)
     hubs = centres.groupBy("variant").agg(F.min("print").alias("hub"))
-    return (centres.union(variants(REACHES)).join(hubs, "variant")
+    # Spark takes the variants for as few as the fingerprints they come from; it must not broadcast them.
+    return (centres.union(variants(REACHES)).join(hubs.hint("merge"), "variant")
             .where((F.col("hub") != F.col("print")) & (F.bit_count(F.col("hub").bitwiseXOR(F.col("print"))) <= MAX_DISTANCE))
             .select(F.col("hub").alias("a"), F.col("print").alias("b")).distinct())
 
