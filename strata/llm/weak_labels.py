@@ -103,7 +103,7 @@ def scored(docs: DataFrame) -> DataFrame:
     training = saved(sample.select("words", sides.alias("side")).select("words", "side.*").where("weight > 0.001"), "weak-training")
     model = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=50, standardization=False),
+        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, tol=1e-9),
     ]).fit(training)
     judged = model.transform(_with_words(rows.withColumn("votes", votes(F.col("text")))))
     score = vector_to_array("probability")[1]
