@@ -26,6 +26,7 @@ TRAINING_DOCUMENTS = 20_000  # at most so many documents, chosen by hash, train
 FEATURES = 1 << 16
 PASSES = 200
 SPACES = " \t\n\x0b\f\r"
+AGAIN = "(?<!\\S)(\\S+)\\s(?=\\1(?!\\S))"  # a word that the next one repeats
 
 # A labeller says bad above the first bound, good below the second, and nothing in between.
 LABELLERS = {
@@ -34,6 +35,7 @@ LABELLERS = {
     "exclamations": ("length(text) - length(translate(text, '!?', ''))", 0.05, 0.005),
     "loose_marks": ("regexp_count(text, '(^|\\\\s)[^\\\\p{L}\\\\p{N}\\\\s]+(?=\\\\s|$)')", 0.05, 0.005),
     "marks_in_words": ("regexp_count(text, '\\\\p{L}[#*$%&!|]{2,}')", 0.02, 0.002),
+    "stutter": (f"regexp_count(text, r'{AGAIN}')", 0.02, 0.002),
 }
 
 
@@ -76,8 +78,8 @@ def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """Add ``words``: the lower-cased words and their shapes, in which letters and digits are reduced to one sign per run."""
-    shape = F.col("text")
+    """Add ``words``: the lower-cased words and their shapes, in which letters, digits and repeated words are reduced to one sign."""
+    shape = F.regexp_replace("text", AGAIN, "= ")
     for run, sign in (("\\p{Lu}+", "A"), ("\\p{L}+", "a"), ("\\p{N}+", "0")):
         shape = F.regexp_replace(shape, run, sign)
     return rows.withColumn("words", F.split(F.concat_ws(" ", F.lower("text"), shape), "\\s+"))
