@@ -62,9 +62,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while open_paths:
         now = jumps[-1]
         up = now.select("conv_id", F.col("message").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"), F.col("depth").alias("deeper"))
-        now = saved(now.join(up, ["conv_id", "above"], "left").select(
-            "conv_id", "message", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth")), "reply-paths")
+        longer = now.where("above is not null").join(up, ["conv_id", "above"]).select(
+            "conv_id", "message", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("deeper")).alias("depth"))
+        now = saved(now.where("above is null").union(longer), "reply-paths")
         still_open = now.where("above is not null").count()
         if still_open == open_paths:  # only circles are left
             break

@@ -1,8 +1,8 @@
 """Token ids in binary files with constant-time access by document key.
 
 Documents are written in ascending order of ``doc_id``. Each task writes one
-shard: a payload file of raw little-endian 32-bit ids, every document closed by
-an end id, and an index file. The index is a minimal perfect hash over the
+shard: a payload file of raw little-endian ids, of 16 bits where the vocabulary
+allows it and else of 32, every document closed by an end id, and an index file. The index is a minimal perfect hash over the
 shard's document keys: levels of bit sets in which each key finds a bit of its
 own, whose rank among all bits is the key's slot. A slot stores a fingerprint
 of its key, to refuse keys that were never written, and the document's offset
@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -38,7 +39,7 @@ END_ID = 2
 # How byte-level tokenizers split a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-_KEPT_PIECES = 200_000  # distinct pieces a task remembers
+_KEPT_PIECES = 600_000  # distinct pieces a worker remembers
 _SLACK = 2  # bits per key in each level
 _SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("offset", "<u8")])
 
@@ -89,7 +90,7 @@ class PerfectHash:
 
 
 def index_bytes(keys: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> bytes:
-    """An index file: the number of levels, their sizes, their bits and the slots."""
+    """An index file: the number of levels, their sizes, their bits and the slots; offsets and lengths count ids."""
     table = PerfectHash.of(keys)
     slots = np.empty(len(keys), dtype=_SLOT)
     at = table.slots(keys)
@@ -123,9 +124,9 @@ class Shard:
         present = (at >= 0) & (slots["fingerprint"] == (_mixed(keys, 99) >> np.uint64(32)))
         return present, slots["offset"].astype(np.int64), slots["length"].astype(np.int64)
 
-    def ids(self, offset: int, length: int) -> bytes:
-        """The raw ids of one document."""
-        return self.payload.read_at(4 * length, 4 * offset)
+    def ids(self, offset: int, length: int, width: int) -> np.ndarray:
+        """The ids of one document, each stored in ``width`` bytes."""
+        return np.frombuffer(self.payload.read_at(width * length, width * offset), f"<u{width}")
 
 
 class Encoder:
@@ -135,12 +136,13 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.seen: dict[str, bytes] = {}
         self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and not self.tokenizer.normalizer \
             and not self.tokenizer.pre_tokenizer.add_prefix_space
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, dtype=f"<u{self.width}").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """Raw ids of a text. A byte-level tokenizer never merges across pieces, so each distinct piece is encoded once."""
@@ -150,11 +152,17 @@ class Encoder:
         if len(self.seen) > _KEPT_PIECES:
             self.seen.clear()
         seen = self.seen
-        if new := [p for p in dict.fromkeys(pieces) if p not in seen]:
+        if new := list(set(pieces).difference(seen)):
             seen.update(zip(new, self._encoded(new)))
         return b"".join([seen[p] for p in pieces])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One encoder per worker process, so that tasks profit from what earlier ones have seen."""
+    return Encoder(definition)
+
+
 def _copies(ids: np.ndarray, last: tuple[int | None, int]) -> tuple[np.ndarray, tuple[int | None, int]]:
     """How many rows with the same id came before, in sorted ids; ``last`` carries the count across batches."""
     counts = np.zeros(len(ids), dtype=np.int64)
@@ -175,8 +183,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         definition = file.read()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(definition)
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        encoder = _encoder(definition)
+        end = END_ID.to_bytes(encoder.width, "little")
         shard = TaskContext.get().partitionId()
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
         store, name = fs.FileSystem.from_uri(path)
@@ -193,23 +201,23 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
                 for text in frame["text"]:
                     data = encoder.encode(text or "") + end
                     payload.write(data)
-                    lengths.append(len(data) // 4)
+                    lengths.append(len(data) // encoder.width)
         if first is None:
             return
         lengths = np.array(lengths, dtype=np.int64)
         with store.open_output_stream(f"{name}.index") as index:
             index.write(index_bytes(np.concatenate(keys), np.cumsum(lengths) - lengths, lengths))
-        yield pd.DataFrame({"shard": [shard], "path": [path], "first_id": [first], "n_docs": [len(lengths)], "n_tokens": [int(lengths.sum())]})
+        yield pd.DataFrame({"shard": [shard], "path": [path], "first_id": [first], "n_docs": [len(lengths)], "n_tokens": [int(lengths.sum())], "width": [encoder.width]})
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return saved(ordered.mapInPandas(write, "shard int, path string, first_id long, n_docs long, n_tokens long"), "token-shards")
+    return saved(ordered.mapInPandas(write, "shard int, path string, first_id long, n_docs long, n_tokens long, width int"), "token-shards")
 
 
 def read_digests(keys: DataFrame, shards: DataFrame) -> DataFrame:
     """Look up every row of ``keys`` (column ``doc_id``) and digest the ids found; keys that were never written are left out."""
     files = shards.orderBy("shard").toPandas()  # one row per shard
-    firsts, paths = files["first_id"].to_numpy(), files["path"].tolist()
+    firsts, paths, widths = files["first_id"].to_numpy(), files["path"].tolist(), files["width"].tolist()
     starts = (files["n_tokens"].cumsum() - files["n_tokens"]).to_numpy()
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -226,7 +234,7 @@ def read_digests(keys: DataFrame, shards: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(homes == home)
                 for i, present, offset, length in zip(rows.tolist(), *(x.tolist() for x in shard.find(wanted[rows]))):
                     if present:
-                        out.append((int(ids[i]), int(starts[home]) + offset, length, crc32(shard.ids(offset, length))))
+                        out.append((int(ids[i]), int(starts[home]) + offset, length, crc32(shard.ids(offset, length, widths[home]).astype("<u4").tobytes())))
             yield pd.DataFrame(out, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     rows = keys.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))

@@ -25,23 +25,32 @@ from strata.sources.tables import read_table
 TRAINING_DOCUMENTS = 20_000  # at most so many documents, chosen by hash, train the scorer
 FEATURES = 1 << 16
 PASSES = 200
+MAX_FALSE_ALARMS = 0.005  # share of good documents that a labeller may call bad
 SPACES = " \t\n\x0b\f\r"
-AGAIN = "(?<!\\S)(\\S+)\\s(?=\\1(?!\\S))"  # a word that the next one repeats
 
-# A labeller says bad above the first bound, good below the second, and nothing in between.
+# A labeller sees one kind of fault per letter of the text. It says bad above
+# the first bound, good below the second, and nothing in between.
 LABELLERS = {
-    "symbols": ("length(text) - length(translate(text, '#*$%&|<>{}~^', ''))", 0.05, 0.01),
+    "symbols": ("length(text) - length(translate(text, '#*$%&^~', ''))", 0.05, 0.01),
+    "markup": ("length(text) - length(translate(text, '|<>{}=', ''))", 0.05, 0.01),
     "capitals": ("length(text) - length(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', ''))", 0.3, 0.1),
     "exclamations": ("length(text) - length(translate(text, '!?', ''))", 0.05, 0.005),
-    "loose_marks": ("regexp_count(text, '(^|\\\\s)[^\\\\p{L}\\\\p{N}\\\\s]+(?=\\\\s|$)')", 0.05, 0.005),
-    "marks_in_words": ("regexp_count(text, '\\\\p{L}[#*$%&!|]{2,}')", 0.02, 0.002),
-    "stutter": (f"regexp_count(text, r'{AGAIN}')", 0.02, 0.002),
+    "stutter": ("size(filter(words, w -> w = '='))", 0.02, 0.002),
 }
 
 
-def votes(text: Column) -> Column:
-    """One digit per labeller: 2 for good, 0 for bad, 1 for no opinion. Texts without words get no opinions."""
-    letters = F.length(F.translate(text, SPACES, ""))
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add ``words``, in which a word that repeats the one before is the sign ``=``."""
+    rows = rows.withColumn("words", F.split("text", "\\s+"))
+    return rows.withColumn("words", F.transform("words", lambda w, i: F.when(w == F.get("words", i - 1), "=").otherwise(w)))
+
+
+def votes() -> Column:
+    """One digit per labeller on the columns ``text`` and ``words``: 2 for good, 0 for bad, 1 for no opinion.
+
+    Texts without words get no opinions.
+    """
+    letters = F.length(F.translate("text", SPACES, ""))
     digits = []
     for count, bad, good in LABELLERS.values():
         share = F.expr(count) / F.nullif(letters, F.lit(0))
@@ -54,14 +63,16 @@ def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
 
     Labellers are taken as independent given the truth. Their chances of each
     vote start from the belief that they rarely call a good document bad, while
-    a bad one need not have the fault they look for.
+    a bad one mostly has other faults than the one they look for. The former is
+    also a bound: without it, faults that never occur together would pass for
+    variety among good documents.
     """
     if not counts:
         return {}
     patterns = sorted(counts)
     weight = np.array([counts[p] for p in patterns], dtype=float)
     seen = np.array([[int(d) for d in p] for p in patterns])
-    good, chance = 0.5, np.tile(np.array([[0.5, 1.0, 0.5], [0.05, 1.0, 0.95]]), (seen.shape[1], 1, 1))
+    good, chance = 0.5, np.tile(np.array([[0.2, 1.0, 0.8], [0.005, 1.0, 0.995]]), (seen.shape[1], 1, 1))
     for _ in range(PASSES):
         log = np.array([np.log(1 - good), np.log(good)])[None, :] + np.stack(
             [np.log(chance[j][:, seen[:, j]]).T for j in range(seen.shape[1])]).sum(axis=0)
@@ -74,15 +85,17 @@ def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
                 chance[j][:, vote] = mass[seen[:, j] == vote].sum(axis=0) + 0.1
             told = chance[j][:, [0, 2]].sum(axis=1, keepdims=True)
             chance[j] = np.where(np.array([True, False, True]), chance[j] / told, 1.0)
+            chance[j][1, 0] = min(chance[j][1, 0], MAX_FALSE_ALARMS)
+            chance[j][1, 2] = 1 - chance[j][1, 0]
     return dict(zip(patterns, belief[:, 1].tolist()))
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Add ``words``: the lower-cased words and their shapes, in which letters, digits and repeated words are reduced to one sign."""
-    shape = F.regexp_replace("text", AGAIN, "= ")
-    for run, sign in (("\\p{Lu}+", "A"), ("\\p{L}+", "a"), ("\\p{N}+", "0")):
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add ``tokens``: the words, and their shapes with one sign per run of small letters, capitals or digits."""
+    shape = F.array_join("words", " ")
+    for run, sign in (("\\p{Lu}+", "A"), ("\\p{Ll}+", "a"), ("\\p{N}+", "0")):
         shape = F.regexp_replace(shape, run, sign)
-    return rows.withColumn("words", F.split(F.concat_ws(" ", F.lower("text"), shape), "\\s+"))
+    return rows.withColumn("tokens", F.concat("words", F.split(shape, " ")))
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -92,22 +105,22 @@ def scored(docs: DataFrame) -> DataFrame:
     the trained scorer, and ``good`` whether it is at least one half. A null
     text counts as empty. Other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    voted = saved(rows.select("doc_id", votes(F.col("text")).alias("votes")), "weak-votes")
+    rows = _with_words(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).withColumn("votes", votes())
+    voted = saved(rows.select("doc_id", "votes"), "weak-votes")
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** labellers patterns
     label = pattern_probabilities(counts)
     if not label:
         return voted.select("doc_id", "votes", *[F.lit(None).cast("double").alias(c) for c in ("weak_label", "score")], F.lit(None).cast("boolean").alias("good"))
     labels = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
     chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
-    sample = _with_words(rows.join(F.broadcast(chosen), "doc_id").withColumn("p", labels[votes(F.col("text"))]))
+    sample = _with_features(rows.join(F.broadcast(chosen), "doc_id").withColumn("p", labels[F.col("votes")]))
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
-    training = saved(sample.select("words", sides.alias("side")).select("words", "side.*").where("weight > 0.001"), "weak-training")
+    training = saved(sample.select("tokens", sides.alias("side")).select("tokens", "side.*").where("weight > 0.001"), "weak-training")
     model = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, tol=1e-9),
     ]).fit(training)
-    judged = model.transform(_with_words(rows.withColumn("votes", votes(F.col("text")))))
+    judged = model.transform(_with_features(rows))
     score = vector_to_array("probability")[1]
     return judged.select("doc_id", "votes", labels[F.col("votes")].alias("weak_label"), score.alias("score")).withColumn("good", F.col("score") >= 0.5)
 
