@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -39,7 +40,7 @@ END_ID = 2
 # How byte-level tokenizers split a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-_KEPT_PIECES = 600_000  # distinct pieces a worker remembers
+_KEPT_PIECES = 900_000  # distinct pieces a worker remembers
 _SLACK = 2  # bits per key in each level
 _SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("offset", "<u8")])
 
@@ -142,7 +143,8 @@ class Encoder:
             and not self.tokenizer.pre_tokenizer.add_prefix_space
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype=f"<u{self.width}").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        kind = "H" if self.width == 2 else "I"
+        return [array(kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """Raw ids of a text. A byte-level tokenizer never merges across pieces, so each distinct piece is encoded once."""
@@ -151,10 +153,12 @@ class Encoder:
         pieces = PIECES.findall(text)
         if len(self.seen) > _KEPT_PIECES:
             self.seen.clear()
-        seen = self.seen
-        if new := list(set(pieces).difference(seen)):
-            seen.update(zip(new, self._encoded(new)))
-        return b"".join([seen[p] for p in pieces])
+        parts = list(map(self.seen.get, pieces))
+        if None in parts:
+            new = list({p for p, part in zip(pieces, parts) if part is None})
+            self.seen.update(zip(new, self._encoded(new)))
+            parts = map(self.seen.__getitem__, pieces)
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=1)

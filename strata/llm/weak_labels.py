@@ -11,13 +11,17 @@ which no labeller has an opinion.
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.llm.storage import saved
 from strata.sources.tables import read_table
@@ -26,36 +30,35 @@ TRAINING_DOCUMENTS = 20_000  # at most so many documents, chosen by hash, train
 FEATURES = 1 << 16
 PASSES = 200
 MAX_FALSE_ALARMS = 0.005  # share of good documents that a labeller may call bad
-SPACES = " \t\n\x0b\f\r"
 
-# A labeller sees one kind of fault per letter of the text. It says bad above
+# A labeller counts one kind of fault per byte of the words. It says bad above
 # the first bound, good below the second, and nothing in between.
 LABELLERS = {
-    "symbols": ("length(text) - length(translate(text, '#*$%&^~', ''))", 0.05, 0.01),
-    "markup": ("length(text) - length(translate(text, '|<>{}=', ''))", 0.05, 0.01),
-    "capitals": ("length(text) - length(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', ''))", 0.3, 0.1),
-    "exclamations": ("length(text) - length(translate(text, '!?', ''))", 0.05, 0.005),
-    "stutter": ("size(filter(words, w -> w = '='))", 0.02, 0.002),
+    "symbols": (b"#*$%&^~", 0.05, 0.01),
+    "markup": (b"|<>{}=", 0.05, 0.01),
+    "capitals": (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.3, 0.1),
+    "exclamations": (b"!?", 0.05, 0.005),
+    "stutter": (None, 0.02, 0.002),  # words that repeat the one before
 }
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Add ``words``, in which a word that repeats the one before is the sign ``=``."""
-    rows = rows.withColumn("words", F.split("text", "\\s+"))
-    return rows.withColumn("words", F.transform("words", lambda w, i: F.when(w == F.get("words", i - 1), "=").otherwise(w)))
+def votes_of(text: str) -> str:
+    """One digit per labeller: 2 for good, 0 for bad, 1 for no opinion. Texts without words get no opinions."""
+    words = text.encode("utf-8", "surrogatepass").split()
+    data = b"".join(words)
+    if not data:
+        return "1" * len(LABELLERS)
+    digits = []
+    for signs, bad, good in LABELLERS.values():
+        faults = len(data) - len(data.translate(None, signs)) if signs else sum(map(eq, words, words[1:]))
+        digits.append("0" if faults > bad * len(data) else "2" if faults < good * len(data) else "1")
+    return "".join(digits)
 
 
-def votes() -> Column:
-    """One digit per labeller on the columns ``text`` and ``words``: 2 for good, 0 for bad, 1 for no opinion.
-
-    Texts without words get no opinions.
-    """
-    letters = F.length(F.translate("text", SPACES, ""))
-    digits = []
-    for count, bad, good in LABELLERS.values():
-        share = F.expr(count) / F.nullif(letters, F.lit(0))
-        digits.append(F.when(share > bad, "0").when(share < good, "2").otherwise("1"))
-    return F.concat(*digits)
+@F.pandas_udf(StringType())
+def votes(texts: pd.Series) -> pd.Series:
+    """``votes_of`` for a column of texts."""
+    return texts.map(votes_of)
 
 
 def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
@@ -91,11 +94,16 @@ def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Add ``tokens``: the words, and their shapes with one sign per run of small letters, capitals or digits."""
-    shape = F.array_join("words", " ")
+    """Add ``tokens``: the words, with ``=`` for a word that repeats the one before, and their shapes.
+
+    A shape has one sign per run of small letters, capitals or digits.
+    """
+    rows = rows.withColumn("words", F.split("text", "\\s+"))
+    rows = rows.withColumn("words", F.transform("words", lambda w, i: F.when(w == F.get("words", i - 1), "=").otherwise(w)))
+    shape = F.col("text")
     for run, sign in (("\\p{Lu}+", "A"), ("\\p{Ll}+", "a"), ("\\p{N}+", "0")):
         shape = F.regexp_replace(shape, run, sign)
-    return rows.withColumn("tokens", F.concat("words", F.split(shape, " ")))
+    return rows.withColumn("tokens", F.concat("words", F.split(shape, "\\s+")))
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -105,22 +113,22 @@ def scored(docs: DataFrame) -> DataFrame:
     the trained scorer, and ``good`` whether it is at least one half. A null
     text counts as empty. Other columns are ignored.
     """
-    rows = _with_words(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).withColumn("votes", votes())
-    voted = saved(rows.select("doc_id", "votes"), "weak-votes")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    voted = saved(rows.select("doc_id", votes("text").alias("votes")), "weak-votes")
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** labellers patterns
     label = pattern_probabilities(counts)
     if not label:
         return voted.select("doc_id", "votes", *[F.lit(None).cast("double").alias(c) for c in ("weak_label", "score")], F.lit(None).cast("boolean").alias("good"))
     labels = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
     chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
-    sample = _with_features(rows.join(F.broadcast(chosen), "doc_id").withColumn("p", labels[F.col("votes")]))
+    sample = _with_features(rows.join(F.broadcast(chosen), "doc_id").withColumn("p", labels[votes("text")]))
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
     training = saved(sample.select("tokens", sides.alias("side")).select("tokens", "side.*").where("weight > 0.001"), "weak-training")
     model = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, tol=1e-9),
     ]).fit(training)
-    judged = model.transform(_with_features(rows))
+    judged = model.transform(_with_features(rows.withColumn("votes", votes("text"))))
     score = vector_to_array("probability")[1]
     return judged.select("doc_id", "votes", labels[F.col("votes")].alias("weak_label"), score.alias("score")).withColumn("good", F.col("score") >= 0.5)
 
