@@ -6,15 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
+_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)  # seconds from year 1 to the end of year 9999
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_range(seconds: Column) -> Column:
+    return F.when(seconds.between(*_EPOCH_RANGE), seconds)
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds (integral) to a timestamp instant; null stays null."""
-    return F.timestamp_seconds(col_of(seconds))
+    """Epoch seconds (integral) to a timestamp instant; null and years outside 1 to 9999 give null."""
+    return F.timestamp_seconds(_in_range(col_of(seconds)))
 
 
 def epoch_to_utc_text(seconds: Column | str) -> Column:
@@ -23,7 +28,7 @@ def epoch_to_utc_text(seconds: Column | str) -> Column:
     The instant is shifted onto a zone-less timestamp before formatting, so
     the text does not depend on ``spark.sql.session.timeZone``.
     """
-    ntz = F.timestamp_add("SECOND", col_of(seconds), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
+    ntz = F.timestamp_add("SECOND", _in_range(col_of(seconds)), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))
     return F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
 
 
@@ -39,4 +44,4 @@ def day_stamp(ts: Column | str) -> Column:
 
 def utc_timestamp(text: str) -> Column:
     """A literal instant given as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC")
+    return F.lit(f"{text}+00:00").cast("timestamp")

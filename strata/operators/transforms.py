@@ -19,10 +19,6 @@ def fill_missing(df: DataFrame, columns: list[str], value: str = NO_DATA) -> Dat
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in columns})
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.drop(*columns)
 

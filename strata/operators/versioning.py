@@ -14,16 +14,15 @@ A versioned table is three ordinary Parquet datasets under one root folder:
 Data and change rows are written first and the history row last. Readers
 follow history, so the output of a failed job is never seen, and a retried
 job that passes the same ``run_id`` becomes a no-op. An update or delete
-reads the current version once and writes the new version as one job; its
-change rows come from the operation's own predicate, so expressions must be
-deterministic. The model allows one writer per table at a time.
+writes the new version as one job and its change rows as another; these come from the operation's own predicate, so expressions must be
+deterministic. Every operation reads the history anew, so several handles may
+write in turn; two writes at the same moment are not supported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -95,19 +94,11 @@ class VersionedTable:
         self.data_dir = f"{self.root}/data"
         self.history_dir = f"{self.root}/history"
         self.changes_dir = f"{self.root}/changes"
-        self._cache: list[Version] | None = None
 
     # ------------------------------------------------------------ history
 
-    def _history_rows(self, refresh: bool = False) -> list[Version]:
-        """All committed versions, oldest first. History is metadata: one row per version.
-
-        The list is kept after the first read and extended by this object's
-        own commits, which is exact under the one-writer-per-table model;
-        ``refresh=True`` re-reads it from storage.
-        """
-        if self._cache is not None and not refresh:
-            return self._cache
+    def _history_rows(self) -> list[Version]:
+        """All committed versions as stored now, oldest first. History is metadata: one row per version."""
         try:
             rows = (self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
                     .orderBy("version").collect())
@@ -116,18 +107,17 @@ class VersionedTable:
         out = []
         for r in rows:
             out.append(Version(
-                version=r.version, timestamp=r.timestamp, operation=r.operation,
+                version=r.version, timestamp=_naive_utc(r.timestamp.astimezone(dt.timezone.utc)), operation=r.operation,
                 parameters=dict(r.parameters or {}),
                 schema=StructType.fromJson(json.loads(r.schema_json)),
                 partition_columns=list(r.partition_columns or []),
                 properties=dict(r.properties or {}), folders=list(r.folders or []),
                 write_id=r.write_id, has_changes=bool(r.has_changes),
                 row_count=r.row_count, run_id=r.run_id))
-        self._cache = out
         return out
 
     def _fresh_latest(self) -> Version | None:
-        """The latest version as this object knows it (one writer per table)."""
+        """The latest version, or None for a table that does not exist yet."""
         rows = self._history_rows()
         return rows[-1] if rows else None
 
@@ -163,7 +153,7 @@ class VersionedTable:
                 row_count: int, run_id: str | None, commit_time) -> Version:
         number = 0 if prev is None else prev.version + 1
         ts = _naive_utc(commit_time)
-        row = (number, ts, operation, {k: str(v) for k, v in parameters.items()},
+        row = (number, ts.replace(tzinfo=dt.timezone.utc), operation, {k: str(v) for k, v in parameters.items()},
                schema.json(), partition_columns, {k: str(v) for k, v in properties.items()},
                folders, write_id, has_changes, row_count, run_id)
         (self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
@@ -174,7 +164,6 @@ class VersionedTable:
                             properties={k: str(v) for k, v in properties.items()},
                             folders=list(folders), write_id=write_id, has_changes=has_changes,
                             row_count=row_count, run_id=run_id)
-        self._history_rows().append(committed)
         return committed
 
     def history(self) -> DataFrame:
@@ -223,9 +212,8 @@ class VersionedTable:
 
     # ------------------------------------------------------------- writes
 
-    def _new_write_id(self, number: int, run_id: str | None) -> str:
-        if run_id is not None:
-            return "run-" + re.sub(r"[^0-9A-Za-z_.-]", "_", run_id)
+    def _new_write_id(self, number: int) -> str:
+        """A folder name of its own for every write, retried ones included."""
         return f"v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def _write_data(self, df: DataFrame, write_id: str, partition_columns: list) -> str:
@@ -246,15 +234,15 @@ class VersionedTable:
                properties: dict | None = None, comment: str | None = None,
                commit_time=None, operation: str = "CREATE TABLE AS SELECT",
                run_id: str | None = None) -> Version:
-        """Write ``df`` as a new version: version 0, or a replacement of every row."""
+        """Write ``df`` as a new version: version 0, or a replacement of every row that keeps the table's properties."""
         prev = self._fresh_latest()
         if prev is not None and self._seen_run(run_id):
             return prev
         number = 0 if prev is None else prev.version + 1
         parts = list(partition_by or [])
-        write_id = self._new_write_id(number, run_id)
+        write_id = self._new_write_id(number)
         folder = self._write_data(df, write_id, parts)
-        props = dict(properties or {})
+        props = {**(prev.properties if prev else {}), **(properties or {})}
         if comment is not None:
             props["comment"] = comment
         return self._commit(prev, operation=operation, parameters={"partitionBy": json.dumps(parts)},
@@ -274,7 +262,7 @@ class VersionedTable:
         number = prev.version + 1
         schema = prev.schema
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        write_id = self._new_write_id(number, run_id)
+        write_id = self._new_write_id(number)
         folder = self._write_data(aligned, write_id, prev.partition_columns)
         has_changes = False
         if prev.change_feed_on:
@@ -341,7 +329,7 @@ class VersionedTable:
             F.when(matched, new_values[f.name]).otherwise(F.col(f.name)).alias(f.name)
             if f.name in new_values else F.col(f.name)
             for f in schema.fields])
-        write_id = self._new_write_id(number, run_id)
+        write_id = self._new_write_id(number)
         folder = self._write_data(updated, write_id, prev.partition_columns)
         has_changes = False
         if prev.change_feed_on:
@@ -364,7 +352,7 @@ class VersionedTable:
         ts = _naive_utc(commit_time)
         return rows.withColumns({
             "_commit_version": F.lit(number).cast("bigint"),
-            "_commit_timestamp": F.to_utc_timestamp(F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"), "UTC"),
+            "_commit_timestamp": F.lit(ts.isoformat(sep=" ") + "+00:00").cast("timestamp"),
         })
 
     def delete(self, where: Column | str, *, commit_time=None, run_id: str | None = None) -> Version:
@@ -378,7 +366,7 @@ class VersionedTable:
         schema = prev.schema
         old = self._read_folders(prev.folders, schema)
         matched = F.coalesce(_as_column(where), F.lit(False))
-        write_id = self._new_write_id(number, run_id)
+        write_id = self._new_write_id(number)
         folder = self._write_data(old.where(~matched), write_id, prev.partition_columns)
         has_changes = False
         if prev.change_feed_on:
@@ -476,10 +464,22 @@ class VersionedTable:
 
     # -------------------------------------------------------------- clones
 
-    def deep_clone(self, target_root: str, version: int | None = None, *, commit_time=None) -> "VersionedTable":
-        """Copy a version's rows into an independent table whose history starts at 0."""
-        src = self.latest() if version is None else self.version(version)
+    def _clone_target(self, target_root: str) -> "VersionedTable":
         target = VersionedTable(self.spark, target_root)
+        if target.exists():
+            raise VersionError(f"{target_root} already holds a versioned table")
+        return target
+
+    def deep_clone(self, target_root: str, version: int | None = None, *, timestamp: dt.datetime | None = None,
+                   commit_time=None) -> "VersionedTable":
+        """Copy the rows of a version, or as of a time, into an independent table whose history starts at 0.
+
+        The target must not hold a versioned table yet.
+        """
+        if version is not None and timestamp is not None:
+            raise ValueError("give a version or a timestamp, not both")
+        src = self.version_at(timestamp) if timestamp is not None else self.latest() if version is None else self.version(version)
+        target = self._clone_target(target_root)
         target.create(self._read_folders(src.folders, src.schema), partition_by=src.partition_columns,
                       properties=src.properties, commit_time=commit_time, operation="CLONE")
         return target
@@ -488,10 +488,11 @@ class VersionedTable:
         """Make a table whose version 0 reuses the source's data folders; no data is copied.
 
         Later writes to the clone go to its own folder. Removing the source's
-        files breaks the clone, as with any metadata-only copy.
+        files breaks the clone, as with any metadata-only copy. The target must
+        not hold a versioned table yet.
         """
         src = self.latest() if version is None else self.version(version)
-        target = VersionedTable(self.spark, target_root)
+        target = self._clone_target(target_root)
         target._commit(None, operation="SHALLOW CLONE", parameters={"source": self.root,
                                                                     "sourceVersion": str(src.version)},
                        schema=src.schema, partition_columns=src.partition_columns,

@@ -1,9 +1,8 @@
 """Flight delays through the tiers: raw bronze, joined silver, partitioned gold.
 
 Flights are joined to their origin airport on upper-cased codes. The airport
-list does not grow with the data, so it is broadcast after a row-count check
-and the flight side joins in place: no shuffle, and the hub airport that
-holds a large share of departures costs nothing extra. The gold table is
+list does not grow with the data, so Spark broadcasts it where its size allows;
+otherwise adaptive execution splits the partition of a hub airport. The gold table is
 written partitioned by origin behind a ``rebalance`` on origin, which lets
 adaptive execution split the hub's partition into several files instead of
 giving it to one task.
@@ -14,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import maybe_broadcast
 from strata.operators.transforms import drop_columns, fill_missing, upper_columns
 from strata.plans.tiers import Tiers
 from strata.sources.files import land_raw, table_location
-from strata.sources.tables import read_table, spread_small_input, table_path
+from strata.sources.tables import read_table, table_path
 
 # Column types of the two sources, used to type the text landed in bronze.
 FLIGHT_SCHEMA = {
@@ -67,7 +65,6 @@ def join_flights_to_airports(flights: DataFrame, airports: DataFrame,
     """
     f = upper_columns(flights, ["origin", "destination"])
     a = upper_columns(airports, [airport_key]).withColumnsRenamed({"name": "origin_name"})
-    a = maybe_broadcast(a)
     joined = f.join(a, f[flight_key] == a[airport_key], "inner")
     out = joined.select(*[f[c] for c in f.columns], *[a[c] for c in a.columns])
     return fill_missing(out, FILLED_COLUMNS)
@@ -133,7 +130,7 @@ def join_coverage(flights: DataFrame, airports: DataFrame) -> DataFrame:
                   .groupBy("origin").agg(F.count(F.lit(1)).alias("flight_rows")))
     per_ident = (airports.select(F.upper("ident").alias("origin"))
                  .groupBy("origin").agg(F.count(F.lit(1)).alias("airport_rows")))
-    joined = per_origin.join(maybe_broadcast(per_ident), "origin", "left")
+    joined = per_origin.join(per_ident, "origin", "left")
     return joined.select(
         "origin", "flight_rows",
         F.col("airport_rows").isNotNull().alias("matched"),
@@ -161,7 +158,7 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_dir: str, tiers: Tiers) -> str:
     """Join the source tables into the silver table; returns its name."""
-    flights = spread_small_input(read_table(spark, data_dir, "departure_delays"))
+    flights = read_table(spark, data_dir, "departure_delays")
     airports = read_table(spark, data_dir, "airports")
     table = f"{tiers.silver}.{SILVER_TABLE}"
     write_silver(join_flights_to_airports(flights, airports), table)
@@ -318,7 +315,7 @@ def delay_summary(silver: DataFrame) -> DataFrame:
 
 
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    flights_df = spread_small_input(read_table(spark, data_dir, "departure_delays"))
+    flights_df = read_table(spark, data_dir, "departure_delays")
     silver = join_flights_to_airports(flights_df, read_table(spark, data_dir, "airports"))
     return delay_summary(silver)
 

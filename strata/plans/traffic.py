@@ -17,10 +17,11 @@ from strata.functions.state import (STATE_FIELDS, body_text, is_well_formed, sta
                                     state_json, state_text_columns, state_typed_columns)
 from strata.functions.times import utc_timestamp
 from strata.operators.positions import (SNAPSHOT_LOOKBACK_SECONDS, filter_recent, in_box,
-                                        last_seen, latest_positions, newest, track)
+                                        last_seen, latest_positions, latest_rows, newest, track,
+                                        with_date_position)
 from strata.operators.versioning import VersionedTable
 from strata.session import fresh_folder
-from strata.sources.tables import read_table, spread_small_input
+from strata.sources.tables import read_table
 
 POSITION_FIELDS = ["callsign", "time_position", "longitude", "latitude"]
 ENVELOPE_KEEP = ["partition", "sequenceNumber", "enqueuedTime"]
@@ -115,10 +116,8 @@ def api_states(responses: DataFrame) -> DataFrame:
     """
     body = F.try_parse_json("body")
     ok = responses.where(F.col("status_code") == 200).select(
-        "response_id", F.try_variant_get(body, "$.states", "array<variant>").alias("_states"),
-        F.schema_of_variant(body).alias("_kind"))
-    return (ok.where(F.col("_kind").startswith("OBJECT"))
-              .select("response_id", F.posexplode("_states").alias("position", "_state"))
+        "response_id", F.try_variant_get(body, "$.states", "array<variant>").alias("_states"))
+    return (ok.select("response_id", F.posexplode("_states").alias("position", "_state"))
               .select("response_id", F.col("position").cast("int").alias("position"), "_state"))
 
 
@@ -152,7 +151,7 @@ def _as_of(text: str = DEFAULT_AS_OF) -> Column:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "state_messages"))
+    return read_table(spark, data_dir, "state_messages")
 
 
 def parse_state_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +197,28 @@ def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_positions(positions(_messages(spark, data_dir)), _as_of())
 
 
+def latest_position_by_icao24(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message at its aircraft's latest position time, by transponder id; callsigns decide nothing."""
+    parsed = parse_typed(_messages(spark, data_dir), ["icao24", "callsign", "time_position", "longitude", "latitude"], keep=[])
+    known = parsed.where("icao24 is not null and time_position is not null")
+    return with_date_position(latest_rows(known, "icao24", "time_position"))
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per body and partition: the one with the smallest sequence number, unchanged.
+
+    Copies are reduced before the shuffle. The job changes nothing on its own output.
+    """
+    rest = [c for c in messages.columns if c not in ("partition", "body", "sequenceNumber")]
+    first = F.min(F.struct("sequenceNumber", *rest)).alias("first")
+    return messages.groupBy("partition", "body").agg(first).select("partition", "body", "first.*").select(*messages.columns)
+
+
+def state_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages without the broker's re-deliveries."""
+    return first_deliveries(_messages(spark, data_dir))
+
+
 def hourly_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three hourly snapshots appended, then the last run retried with its run id."""
     parsed_folder, _ = write_parsed(_messages(spark, data_dir), fresh_folder(spark, "state_messages_parsed"))
@@ -334,3 +355,8 @@ SELECT a[1] AS icao24, trim(a[2], ' ') AS callsign, a[3] AS origin_country,
        a[15] AS squawk, a[16] AS spi, a[17] AS position_source
 FROM f
 """
+
+FIRST_DELIVERIES_SQL = """
+SELECT DISTINCT * FROM state_messages
+QUALIFY row_number() OVER (PARTITION BY partition, body ORDER BY sequenceNumber) = 1
+"""

@@ -13,22 +13,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_glob(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read Parquet data files by wildcard, without any table or log."""
-    return spark.read.parquet(pattern)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than the session has cores.
-
-    A Parquet file split into few row groups is read by few tasks, which
-    leaves CPU-heavy steps (JSON parsing, wide writes) on one core. Large
-    inputs arrive in many more splits than cores, so this never adds a
-    shuffle to them; small ones pay a shuffle of a few megabytes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

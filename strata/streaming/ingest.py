@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.state import ENVELOPE_SCHEMA, body_text
-from strata.functions.times import day_stamp, utc_date
+from strata.functions.times import utc_date
 from strata.operators.versioning import VersionedTable
 
 INGEST_COLUMNS = ["body", "partition", "offset", "sequenceNumber", "enqueuedTime",
@@ -82,7 +85,7 @@ def daily_views(spark: SparkSession, sink: str, prefix: str) -> DataFrame:
     """
     per_day = (read_sink(spark, sink).groupBy("ingest_day")
                .agg(F.count(F.lit(1)).alias("row_count"))
-               .select(day_stamp(F.to_timestamp("ingest_day")).alias("day_stamp"),
+               .select(F.date_format("ingest_day", "yyyyMMdd").alias("day_stamp"),
                        "ingest_day", "row_count"))
     days = per_day.collect()
     for row in days:
@@ -100,23 +103,30 @@ def live_counts(spark: SparkSession, query: StreamingQuery, sink: str,
         query.awaitTermination(poll_seconds)
         try:
             counts.append(read_sink(spark, sink).count())
-        except Exception:
-            counts.append(0)
+        except AnalysisException:  # the sink holds no file yet
+            continue
     if query.exception() is not None:
         raise query.exception()
     counts.append(read_sink(spark, sink).count())
     return counts
 
 
+def batch_run_id(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one stream: the id in the stream's checkpoint and the batch's number."""
+    stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}/batch-{batch_id}"
+
+
 def start_batch_history(messages: DataFrame, table: VersionedTable, checkpoint: str,
                         *, available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch to a versioned table as its own version.
 
-    The batch id is recorded as the version's run id, so a micro-batch that
-    Spark replays after a failure is recognised and adds nothing.
+    The stream's and the batch's ids are recorded as the version's run id, so
+    a micro-batch that Spark replays after a failure is recognised and adds
+    nothing, while batches of other streams are never taken for it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, run_id=f"batch-{batch_id}", operation="STREAMING UPDATE")
+        table.append(batch, run_id=batch_run_id(batch, checkpoint, batch_id), operation="STREAMING UPDATE")
 
     writer = (decode_messages(messages).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -44,10 +44,14 @@ def test_batch_history_records_each_batch_once(spark, small):
                                 f"{root}/_checkpoint")
     query.awaitTermination()
     history = table.history().collect()
-    assert len(history) >= 1 and history[0].run_id == "batch-0"
+    assert len(history) >= 1 and history[0].run_id.endswith("/batch-0")
     # A replayed batch with the same id changes nothing.
-    table.append(table.read().limit(5), run_id="batch-0")
+    table.append(table.read().limit(5), run_id=history[0].run_id)
     assert len(table.history().collect()) == len(history)
+    # A second stream numbers its batches from 0 as well, and all its rows count.
+    rows = table.read().count()
+    start_batch_history(message_stream(spark, small, "state_messages.parquet"), table, f"{root}/_second").awaitTermination()
+    assert table.read().count() == 2 * rows
 
 
 def test_publish_stream_splits_messages_and_rejects(spark, odd):
@@ -79,10 +83,10 @@ def test_latest_merge_ignores_late_and_replayed(spark):
     def batch(rows):
         return (spark.createDataFrame(rows, "callsign string, t string, longitude double, latitude double")
                 .select("callsign", F.to_timestamp("t").alias("time_position"), "longitude", "latitude"))
-    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 1.0, 1.0)]), 0)
-    merge_latest(table, batch([("A", "2025-09-01 09:00:00", 2.0, 2.0)]), 1)
-    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 3.0, 3.0)]), 2)
-    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 3.0, 3.0)]), 2)
+    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 1.0, 1.0)]), "s/0")
+    merge_latest(table, batch([("A", "2025-09-01 09:00:00", 2.0, 2.0)]), "s/1")
+    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 3.0, 3.0)]), "s/2")
+    merge_latest(table, batch([("A", "2025-09-01 10:00:00", 3.0, 3.0)]), "s/2")
     assert sorted(r.longitude for r in table.read().collect()) == [1.0, 3.0]
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.state import STATE_FIELDS, state_elements, state_text_columns, state_typed_columns
+from strata.functions.state import STATE_FIELDS, body_text, state_elements, state_text_columns, state_typed_columns
 from strata.plans import traffic
 from strata.sources.tables import read_table
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -25,6 +25,7 @@ TRAFFIC_QUERIES = [
     (traffic.latest_position, traffic.LATEST_POSITION_SQL),
     (traffic.hourly_snapshot_append, traffic.HOURLY_SNAPSHOTS_SQL),
     (traffic.newest_messages_top100, traffic.NEWEST_MESSAGES_SQL),
+    (traffic.state_message_dedup, traffic.FIRST_DELIVERIES_SQL),
 ]
 
 
@@ -139,3 +140,37 @@ def test_api_unnest_matches_python(spark, odd):
             t = state[3] if len(state) > 3 and isinstance(state[3], int) and not isinstance(state[3], bool) else None
             want[(r.response_id, i, icao, t)] += 1
     assert got == want
+
+
+def _messages(spark, bodies):
+    return spark.createDataFrame([(bytearray(b),) for b in bodies], "body binary")
+
+
+def test_bad_values_give_null_and_stop_nothing(spark):
+    # Made up for the test: a body cut inside a character, a time in microseconds, mixed sensors.
+    good = ['"a"', '"c"', '"x"', "1", "1", "1.5", "2.5", "0", "false", "0", "0", "0", "[7, 1]", "0", '"1"', "false", "0"]
+    late = [*good[:3], "1756684800000000", *good[4:12], '["7", true, 1.5]', *good[13:]]
+    bodies = ['["é'.encode()[:-1], f"[{', '.join(good)}]".encode(), f"[{', '.join(late)}]".encode()]
+    rows = _messages(spark, bodies).select(*state_typed_columns(state_elements(body_text("body")))).collect()
+    assert [(r.icao24, r.time_position is None, r.sensors) for r in rows] == [(None, True, None), ("a", False, [7, 1]), ("a", True, None)]
+    texts = _messages(spark, bodies).select(*state_text_columns(body_text("body"))).collect()
+    assert texts[2].time_position is None and texts[1].time_position == "1970-01-01 00:00:01"
+
+
+def test_aircraft_with_one_callsign_stay_apart(spark, small, odd):
+    found = traffic.latest_position_by_icao24(spark, odd)
+    expected = f"""
+        SELECT icao24, callsign, time_position, longitude, latitude, CAST(timezone('UTC', time_position) AS DATE) AS date_position
+        FROM ({traffic.PARSED_STATES_SQL}) p WHERE icao24 IS NOT NULL AND time_position IS NOT NULL
+        QUALIFY rank() OVER (PARTITION BY icao24 ORDER BY time_position DESC) = 1"""
+    assert_same_rows(found, odd, expected)
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_cutoff_is_the_same_in_every_session_zone(spark, odd, zone):
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert_same_rows(traffic.latest_position(spark, odd).select("callsign", "longitude", "latitude"), odd,
+                         f"SELECT callsign, longitude, latitude FROM ({traffic.LATEST_POSITION_SQL}) q")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
