@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,10 @@ _SPACE = "\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+|["
           + _SPACE + "]+(?![^" + _SPACE + "])|[" + _SPACE + "]+")
 
-COMMON_PIECES = 1 << 19
+COMMON_PIECES = 1 << 18
 LONG_PIECE = 64  # parts from which all pairs of the lowest rank merge in one step where that is safe
 TOKEN_BUCKETS = 1 << 15
-PIECE_BUCKETS = 1 << 18
+PIECE_BUCKETS = 1 << 17
 
 
 def _bucket(key: Column, buckets: int) -> Column:
@@ -55,9 +56,18 @@ def _lookup_table(entries: DataFrame, buckets: int) -> Column:
     return _literal(rows.agg(F.transform(F.sort_array(F.collect_list("row")), lambda r: F.map_from_entries(r["entries"]))))
 
 
+_LITERAL = "bpe_literal_"
+
+
+def _drop_literals(spark: SparkSession, columns: list[Column]) -> None:
+    """Free literals; frames that were built with them keep their values."""
+    for name in {name for c in columns for name in re.findall(_LITERAL + "[0-9a-f]+", str(c))}:
+        spark.sql(f"DROP TEMPORARY VARIABLE IF EXISTS {name}")
+
+
 def _literal(value: DataFrame) -> Column:
     """The one value of a table as a literal, held in a session variable: higher-order functions take no subqueries."""
-    name = f"literal_{run_token()}"
+    name = f"{_LITERAL}{run_token()}"
     spark = value.sparkSession
     spark.sql(f"DECLARE VARIABLE {name} {value.schema[0].dataType.simpleString()}")
     spark.sql(f"SET VAR {name} = (SELECT * FROM {{value}})", value=value)
@@ -84,6 +94,11 @@ class Vocabulary:
         self._marks = _lookup_table(table, TOKEN_BUCKETS)
         self._tokens = _literal(table.agg(F.transform(F.sort_array(F.collect_list(F.struct("value", "key"))), lambda t: t["key"].cast("string"))))
 
+    @property
+    def literals(self) -> list[Column]:
+        """The literals that expressions of this vocabulary refer to."""
+        return [self._marks, self._tokens]
+
     def encoded(self, piece: Column) -> Column:
         """The token ids of one piece of text."""
         data = piece.cast("binary")
@@ -151,7 +166,9 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     table = _lookup_table(common, PIECE_BUCKETS)
     ids = F.flatten(F.transform("pieces", lambda p: F.coalesce(_looked_up(table, p, PIECE_BUCKETS), vocabulary.encoded(p))))
     rows = docs.select(F.struct("*").alias("doc"), _pieces(F.col("text")).alias("pieces")).select("doc", ids.alias("ids"))
-    return rows.select("doc", "ids", vocabulary.decoded(F.col("ids")).alias("decoded"))
+    rows = rows.select("doc", "ids", vocabulary.decoded(F.col("ids")).alias("decoded"))
+    _drop_literals(docs.sparkSession, [table, *vocabulary.literals])
+    return rows
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
