@@ -11,14 +11,16 @@ which no labeller has an opinion.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from itertools import compress
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -42,9 +44,13 @@ LABELLERS = {
 }
 
 
-def votes_of(text: str) -> str:
+def words_of(text: str) -> list[bytes]:
+    """The words of a text as UTF-8, split at ASCII white space."""
+    return text.encode("utf-8", "surrogatepass").split()
+
+
+def votes_of(words: list[bytes]) -> str:
     """One digit per labeller: 2 for good, 0 for bad, 1 for no opinion. Texts without words get no opinions."""
-    words = text.encode("utf-8", "surrogatepass").split()
     data = b"".join(words)
     if not data:
         return "1" * len(LABELLERS)
@@ -58,7 +64,7 @@ def votes_of(text: str) -> str:
 @F.pandas_udf(StringType())
 def votes(texts: pd.Series) -> pd.Series:
     """``votes_of`` for a column of texts."""
-    return texts.map(votes_of)
+    return texts.map(lambda text: votes_of(words_of(text)))
 
 
 def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
@@ -93,17 +99,58 @@ def pattern_probabilities(counts: dict[str, int]) -> dict[str, float]:
     return dict(zip(patterns, belief[:, 1].tolist()))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add ``tokens``: the words, with ``=`` for a word that repeats the one before, and their shapes.
+# One sign per byte: capitals, other letters and digits; everything else stands for itself.
+SIGNS = bytes(ord("A") if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else ord("a") if b >= 128 or chr(b).isalpha() else ord("0") if chr(b).isdigit() else b
+              for b in range(256))
 
-    A shape has one sign per run of small letters, capitals or digits.
-    """
-    rows = rows.withColumn("words", F.split("text", "\\s+"))
-    rows = rows.withColumn("words", F.transform("words", lambda w, i: F.when(w == F.get("words", i - 1), "=").otherwise(w)))
-    shape = F.col("text")
-    for run, sign in (("\\p{Lu}+", "A"), ("\\p{Ll}+", "a"), ("\\p{N}+", "0")):
-        shape = F.regexp_replace(shape, run, sign)
-    return rows.withColumn("tokens", F.concat("words", F.split(shape, "\\s+")))
+
+class ShapeBuckets(dict):
+    """Feature numbers of word shapes by their signs; a shape has one sign per run of letters, capitals or digits."""
+
+    REMEMBERED = 1 << 16
+
+    def __missing__(self, signs: bytes) -> int:
+        found = crc32(re.sub(rb"([aA0])\1+", rb"\1", signs), 1) % FEATURES
+        if len(signs) <= 32 and len(self) < self.REMEMBERED:
+            self[signs] = found
+        return found
+
+
+SHAPES = ShapeBuckets()
+REPEAT = crc32(b"repeat", 2) % FEATURES  # stands for a word that repeats the one before
+
+
+def features_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers in ascending order and their counts, scaled to length one."""
+    counts = Counter(words)
+    repeats = Counter(compress(words[1:], map(eq, words, words[1:])))
+    own = np.fromiter(map(crc32, counts), dtype=np.int64, count=len(counts)) % FEATURES
+    shapes = np.fromiter((SHAPES[word.translate(SIGNS)] for word in counts), dtype=np.int64, count=len(counts))
+    n = np.fromiter(counts.values(), dtype=float, count=len(counts))
+    again = np.array([repeats[word] for word in counts], dtype=float) if repeats else np.zeros(len(counts))
+    ids, place = np.unique(np.concatenate([own, shapes, [REPEAT]]), return_inverse=True)
+    sums = np.bincount(place, np.concatenate([n - again, n, [again.sum()]]))
+    return ids, sums / max(np.linalg.norm(sums), 1.0)
+
+
+@F.udf(VectorUDT())
+def features(text: str) -> SparseVector:
+    """``features_of`` as a vector, for the training sample."""
+    return SparseVector(FEATURES, *features_of(words_of(text)))
+
+
+def judge(weights: np.ndarray, intercept: float):
+    """A column function that gives the votes and the trained score of texts in one pass."""
+    def judged(text: str) -> tuple[str, float]:
+        words = words_of(text)
+        ids, values = features_of(words)
+        return votes_of(words), float(1 / (1 + np.exp(-(weights[ids] @ values + intercept))))
+
+    @F.pandas_udf("votes string, score double")
+    def judge_texts(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([judged(text) for text in texts], columns=["votes", "score"])
+
+    return judge_texts
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -121,16 +168,12 @@ def scored(docs: DataFrame) -> DataFrame:
         return voted.select("doc_id", "votes", *[F.lit(None).cast("double").alias(c) for c in ("weak_label", "score")], F.lit(None).cast("boolean").alias("good"))
     labels = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
     chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
-    sample = _with_features(rows.join(F.broadcast(chosen), "doc_id").withColumn("p", labels[votes("text")]))
+    sample = rows.join(F.broadcast(chosen), "doc_id").select(features("text").alias("features"), labels[votes("text")].alias("p"))
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
-    training = saved(sample.select("tokens", sides.alias("side")).select("tokens", "side.*").where("weight > 0.001"), "weak-training")
-    model = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FEATURES), Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, tol=1e-9),
-    ]).fit(training)
-    judged = model.transform(_with_features(rows.withColumn("votes", votes("text"))))
-    score = vector_to_array("probability")[1]
-    return judged.select("doc_id", "votes", labels[F.col("votes")].alias("weak_label"), score.alias("score")).withColumn("good", F.col("score") >= 0.5)
+    training = saved(sample.select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001"), "weak-training")
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, tol=1e-9).fit(training)
+    judged = rows.select("doc_id", judge(model.coefficients.toArray(), model.intercept)("text").alias("judged")).select("doc_id", "judged.*")
+    return judged.select("doc_id", "votes", labels[F.col("votes")].alias("weak_label"), "score").withColumn("good", F.col("score") >= 0.5)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
