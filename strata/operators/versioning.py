@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -34,6 +35,9 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 # Table property that turns the change feed on.
 CHANGE_FEED_PROPERTY = "delta.enableChangeDataFeed"
 
+# Property of a published catalog view that names the table it belongs to.
+VIEW_PROPERTY = "strata.root"
+
 CHANGE_COLUMNS = ["_change_type", "_commit_version", "_commit_timestamp"]
 
 HISTORY_SCHEMA = (
@@ -85,6 +89,15 @@ def _naive_utc(ts: dt.datetime | None) -> dt.datetime:
     return ts
 
 
+def _partition_text(column: str) -> str:
+    """SQL for a partition value as written; the folder name escapes it, and the file's address escapes that name."""
+    name = re.escape(column).replace("\\", "\\\\")
+    text = f"regexp_extract(_metadata.file_path, '/write_id=[^/]*/(?:.*/)?{name}=([^/]*)/', 1)"
+    for _ in range(2):
+        text = f"url_decode(replace({text}, '+', '%2B'))"
+    return f"nullif({text}, '__HIVE_DEFAULT_PARTITION__')"
+
+
 class VersionedTable:
     """A table whose every write makes a new, readable version."""
 
@@ -94,6 +107,7 @@ class VersionedTable:
         self.data_dir = f"{self.root}/data"
         self.history_dir = f"{self.root}/history"
         self.changes_dir = f"{self.root}/changes"
+        self.published_dir = f"{self.root}/published"
 
     # ------------------------------------------------------------ history
 
@@ -164,6 +178,9 @@ class VersionedTable:
                             properties={k: str(v) for k, v in properties.items()},
                             folders=list(folders), write_id=write_id, has_changes=has_changes,
                             row_count=row_count, run_id=run_id)
+        for name in self._published():
+            if self._owns_view(name):
+                self._point_view(name, committed)
         return committed
 
     def history(self) -> DataFrame:
@@ -504,12 +521,35 @@ class VersionedTable:
     # ------------------------------------------------------------- catalog
 
     def publish(self, name: str) -> None:
-        """Point a catalog view at the latest version, so SQL and stored views can read it.
+        """Make a catalog view that follows this table, so SQL and stored views can read it.
+
+        Every later write through this library moves the view to the new version.
+        """
+        self._point_view(name, self.latest())
+        if name not in self._published():
+            self.spark.createDataFrame([(name,)], "name string").write.mode("append").parquet(self.published_dir)
+
+    def _published(self) -> list[str]:
+        """Names of the views that follow this table."""
+        try:
+            return [r.name for r in self.spark.read.schema("name string").parquet(self.published_dir).distinct().collect()]
+        except AnalysisException:
+            return []
+
+    def _owns_view(self, name: str) -> bool:
+        """Whether the catalog still has the view, and under this name no other table's."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == VIEW_PROPERTY).first()
+        return found is not None and found.value == self.root
+
+    def _point_view(self, name: str, v: Version) -> None:
+        """Let the view read a version.
 
         Each data folder is read by path and projected onto the version's
-        columns; a column added after a folder was written reads null.
+        columns; a column added after a folder was written reads null. Partition
+        text is taken from the file's path, as Spark would read ``007`` as a number.
         """
-        v = self.latest()
         selects = []
         for folder in v.folders:
             try:
@@ -520,10 +560,12 @@ class VersionedTable:
             for f in v.schema.fields:
                 typ = f.dataType.simpleString()
                 src = f"`{f.name}`" if f.name in present else "NULL"
+                if f.name in v.partition_columns and typ == "string":
+                    src = _partition_text(f.name)
                 cols.append(f"CAST({src} AS {typ}) AS `{f.name}`")
             if present:
                 selects.append(f"SELECT {', '.join(cols)} FROM parquet.`{folder}`")
         if not selects:
             cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in v.schema.fields)
             selects.append(f"SELECT {cols} WHERE false")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(selects))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VIEW_PROPERTY}' = '{self.root}') AS " + " UNION ALL ".join(selects))

@@ -46,10 +46,11 @@ def state_messages_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_views(spark, ingest_folder(spark, data_dir), "state_messages")
 
 
-def live_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_message_count(spark: SparkSession, data_dir: str, pattern: str = MESSAGES_FILE,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Counts taken while the stream fills the sink never fall; returns the final count."""
     sink = fresh_folder(spark, "bronze_state_messages")
-    query = start_ingest(message_stream(spark, data_dir, MESSAGES_FILE), sink)
+    query = start_ingest(message_stream(spark, data_dir, pattern, files_per_batch), sink)
     counts = live_counts(spark, query, sink)
     if any(b < a for a, b in zip(counts, counts[1:])):
         raise RuntimeError(f"row counts decreased while streaming: {counts}")
@@ -61,11 +62,12 @@ def message_files_direct_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sink_files(spark, sink).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stream_batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_history(spark: SparkSession, data_dir: str, pattern: str = MESSAGES_FILE,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Each micro-batch as a version of the message table, with its batch id."""
     root = fresh_folder(spark, "state_messages_versions")
     table = VersionedTable(spark, root)
-    query = start_batch_history(message_stream(spark, data_dir, MESSAGES_FILE), table,
+    query = start_batch_history(message_stream(spark, data_dir, pattern, files_per_batch), table,
                                 f"{root}/_checkpoint")
     query.awaitTermination()
     return table.history().select("version", "timestamp", "operation", "run_id", "row_count")

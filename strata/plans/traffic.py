@@ -154,6 +154,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_messages")
 
 
+def _stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions as a stored table: each body is parsed once, and filters on time or place reach the Parquet scan."""
+    folder = fresh_folder(spark, "positions")
+    positions(_messages(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def parse_state_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_text(_messages(spark, data_dir))
 
@@ -177,24 +184,24 @@ def messages_by_last_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    return track(positions(_messages(spark, data_dir)), "callsign", DEFAULT_TRACK_CALLSIGN)
+    return track(_stored_positions(spark, data_dir), "callsign", DEFAULT_TRACK_CALLSIGN)
 
 
 def callsign_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return last_seen(positions(_messages(spark, data_dir)))
+    return last_seen(_stored_positions(spark, data_dir))
 
 
 def positions_recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_recent(positions(_messages(spark, data_dir)), "time_position", _as_of(),
+    return filter_recent(_stored_positions(spark, data_dir), "time_position", _as_of(),
                          SNAPSHOT_LOOKBACK_SECONDS)
 
 
 def positions_in_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_box(positions(_messages(spark, data_dir)))
+    return in_box(_stored_positions(spark, data_dir))
 
 
 def latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_positions(positions(_messages(spark, data_dir)), _as_of())
+    return latest_positions(_stored_positions(spark, data_dir), _as_of())
 
 
 def latest_position_by_icao24(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from strata.operators.versioning import VersionedTable, VersionError
 from strata.session import fresh_folder
+from strata.sources.files import file_inventory
 
 
 def rows(table):
@@ -42,3 +43,37 @@ def test_a_clone_never_overwrites_a_table(spark):
     for clone in (table.shallow_clone, table.deep_clone):
         with pytest.raises(VersionError):
             clone(target)
+
+
+def test_published_views_follow_their_table_and_keep_partition_text(spark):
+    table = VersionedTable(spark, fresh_folder(spark, "published"))
+    table.create(spark.createDataFrame([(1, "007"), (2, "a+b %é/="), (3, None)], "n int, code string"), partition_by=["code"])
+    table.publish("followed_table")
+    spark.sql("CREATE OR REPLACE VIEW stored_over_followed AS SELECT n, code FROM followed_table")
+    try:
+        table.update({"n": "n + 10"}, "code = '007'")
+        assert sorted(map(tuple, spark.table("stored_over_followed").collect())) == [(2, "a+b %é/="), (3, None), (11, "007")]
+        spark.sql("CREATE OR REPLACE VIEW followed_table AS SELECT 0 AS n, '' AS code")
+        table.append(spark.createDataFrame([(3, "9")], "n int, code string"))
+        assert spark.table("followed_table").count() == 1  # no longer this table's view
+    finally:
+        spark.sql("DROP VIEW stored_over_followed")
+        spark.sql("DROP VIEW followed_table")
+
+
+def test_audit_names_the_files_each_version_adds_and_removes(spark):
+    table = VersionedTable(spark, fresh_folder(spark, "audited"))
+    table.create(numbers(spark, 1))
+    table.append(numbers(spark, 2))
+    table.delete("n = 1")
+    audit = table.version_audit().where("path is not null").select("version", "action", "folder").distinct().collect()
+    assert sorted((r.version, r.action) for r in audit) == [(0, "add"), (1, "add"), (2, "add"), (2, "remove"), (2, "remove")]
+
+
+def test_inventory_lists_every_matching_file_below_a_folder(spark):
+    folder = fresh_folder(spark, "listed")
+    spark.range(6).selectExpr("id", "id % 3 AS part").repartition(1).write.partitionBy("part").parquet(folder)
+    found = file_inventory(spark, folder, "*.parquet").collect()
+    assert sorted(r.path.split("/")[-2] for r in found) == ["part=0", "part=1", "part=2"]
+    assert all(r.length > 0 and r.modificationTime for r in found)
+    assert file_inventory(spark, folder, "*.csv").count() == 0
