@@ -1,6 +1,6 @@
 """Versioned tables on plain Parquet: history, time travel, change feed, clones.
 
-A versioned table is three ordinary Parquet datasets under one root folder:
+A versioned table is a few ordinary Parquet datasets under one root folder:
 
 ``data/write_id=<id>/``
     The output of one write job, never modified afterwards.
@@ -10,12 +10,14 @@ A versioned table is three ordinary Parquet datasets under one root folder:
 ``changes/write_id=<id>/``
     The rows a write affected, tagged with ``_change_type``, written only
     while the change feed property is on.
+``published/``
+    Names of the catalog views that follow the table.
 
 Data and change rows are written first and the history row last. Readers
 follow history, so the output of a failed job is never seen, and a retried
 job that passes the same ``run_id`` becomes a no-op. An update or delete
-writes the new version as one job and its change rows as another; these come from the operation's own predicate, so expressions must be
-deterministic. Every operation reads the history anew, so several handles may
+writes the new version as one job and its change rows as another; these come
+from the operation's own predicate, so expressions must be deterministic. Every operation reads the history anew, so several handles may
 write in turn; two writes at the same moment are not supported.
 """
 
