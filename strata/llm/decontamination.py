@@ -1,8 +1,12 @@
 """Documents that contain benchmark questions, also with other numbers, names and units.
 
 Texts are rewritten as templates: numbers, names and units become typed
-placeholders, everything else is lower-cased without outer punctuation. A
-stretch of ``MIN_RUN`` template words shared with a benchmark item always holds
+placeholders, everything else is lower-cased without outer punctuation. Names
+are told by their capitals, which say nothing in a text that is all capitals or
+has none. So every text also has a caseless template, where names are words like
+any other, and templates of one sort are compared with each other.
+
+A stretch of ``MIN_RUN`` template words shared with a benchmark item always holds
 one of the document's windows of ``WINDOW`` words that start at every
 ``STRIDE``-th word, so only those windows are looked up, by hash join against
 the benchmark's windows at every word. Around each match the shared stretch is
@@ -58,9 +62,9 @@ _HASHES = {kind: _hash(kind) for kind in (NUMBER, NAME, UNIT)}
 def _classified(word: str) -> tuple[int, str]:
     """The kind of a word by itself, and its value without outer punctuation."""
     core = _EDGE.sub("", word) or word
-    low = core.lower()
+    low = core.casefold()
     if amount := _AMOUNT.match(core):
-        unit = amount[1].lower()
+        unit = amount[1].casefold()
         return (_MEASURE if unit in UNITS else _NUMBER if not unit or not unit.isalpha() else _LITERAL), low
     if low in NUMBER_WORDS:
         return _NUMBER, low
@@ -69,6 +73,9 @@ def _classified(word: str) -> tuple[int, str]:
     return (_CAPITAL if core[:1].isupper() and len(core) > 1 else _LITERAL), low
 
 
+Template = tuple[np.ndarray, np.ndarray, np.ndarray]  # hashes, kinds of slots (0 for a literal) and codes of the values
+
+
 class Templates:
     """Turns texts into templates, remembering the words it has seen."""
 
@@ -93,8 +100,8 @@ class Templates:
             self.stops.append(word[-1] in ".!?:;|\"”»")
         return code
 
-    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per text: the template's hashes, its kinds (0 for a literal) and the codes of the values."""
+    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[Template, Template]]:
+        """The template with names and the caseless one of each text."""
         coded = []
         if len(self.codes) > _KEPT_WORDS:
             self._reset()
@@ -108,17 +115,18 @@ class Templates:
         hashes, kinds, stops = np.array(self.hashes, dtype=np.uint64), np.array(self.kinds, dtype=np.int8), np.array(self.stops, dtype=bool)
         for codes in coded:
             if not len(codes):
-                yield np.empty(0, np.uint64), np.empty(0, np.int8), codes
+                yield ((np.empty(0, np.uint64), np.empty(0, np.int8), codes),) * 2
                 continue
             kind, h = kinds[codes], hashes[codes]
             # A capital inside a sentence marks a name; a unit counts as one behind a number.
             name = (kind == _CAPITAL) & ~np.concatenate(([True], stops[codes[:-1]]))
             unit = (kind == _UNIT) & np.concatenate(([False], kind[:-1] == _NUMBER))
             number = (kind == _NUMBER) | (kind == _MEASURE)
-            h = np.where(name, np.uint64(_HASHES[NAME]), np.where(unit, np.uint64(_HASHES[UNIT]), h))
-            slot = np.where(name, 1, np.where(unit, 2, np.where(number, 3, 0))).astype(np.int8)
+            h = np.where(unit, np.uint64(_HASHES[UNIT]), h)
+            slot = np.where(unit, 2, np.where(number, 3, 0)).astype(np.int8)
             first = ~(name & np.concatenate(([False], name[:-1])))  # a name of several words is one slot
-            yield h[first], slot[first], codes[first]
+            named = np.where(name, np.uint64(_HASHES[NAME]), h)[first], np.where(name, np.int8(1), slot)[first], codes[first]
+            yield named, (h, slot, codes)
 
 
 def _windows(hashes: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +138,7 @@ def _windows(hashes: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, total ^ (total >> np.uint64(29))
 
 
-_ROW = "template array<long>, slots array<byte>, values array<string>, at int, seed long"
+_ROW = "caseless boolean, template array<long>, slots array<byte>, values array<string>, at int, seed long"
 
 
 def _template_windows(rows: DataFrame, id_column: str, stride: int, passing: np.ndarray | None) -> DataFrame:
@@ -143,7 +151,7 @@ def _template_windows(rows: DataFrame, id_column: str, stride: int, passing: np.
             out = []
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at: at + 500]
-                for key, (hashes, slots, codes) in zip(part["id"], templates.read(part["text"])):
+                for key, caseless, (hashes, slots, codes) in ((k, *t) for k, both in zip(part["id"], templates.read(part["text"])) for t in enumerate(both)):
                     starts, seeds = _windows(hashes, stride)
                     if passing is not None and len(starts):
                         bits = seeds >> np.uint64(64 - FILTER_BITS)
@@ -151,8 +159,8 @@ def _template_windows(rows: DataFrame, id_column: str, stride: int, passing: np.
                         starts, seeds = starts[hit], seeds[hit]
                     for start, seed in zip(starts.tolist(), seeds.view(np.int64).tolist()):
                         low, high = max(0, start - reach), start + WINDOW + reach
-                        out.append((key, hashes[low:high].view(np.int64), slots[low:high], [templates.values[c] for c in codes[low:high]], start - low, seed))
-            yield pd.DataFrame(out, columns=["id", "template", "slots", "values", "at", "seed"])
+                        out.append((key, bool(caseless), hashes[low:high].view(np.int64), slots[low:high], [templates.values[c] for c in codes[low:high]], start - low, seed))
+            yield pd.DataFrame(out, columns=["id", "caseless", "template", "slots", "values", "at", "seed"])
 
     kind = rows.schema[id_column].dataType.simpleString()
     return rows.select(F.col(id_column).alias("id"), "text").mapInPandas(cut, f"id {kind}, {_ROW}")
@@ -189,6 +197,9 @@ def _shared(item: pd.DataFrame, doc: pd.DataFrame) -> pd.Series:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` of documents that hold at least ``MIN_RUN`` template words of an item, and the ``matches`` found.
 
+    ``matches`` counts windows of the sort of template that has more of them.
+    Where a document's capitals tell no names, other names than the item's end
+    a shared stretch.
     Null and empty texts match nothing. Items with fewer template words than
     ``MIN_RUN`` are too short to tell a copy from chance and match nothing
     either. Repeated rows give the same pair once. Other columns are ignored.
@@ -202,10 +213,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passing[byte] = bits
     found = saved(_template_windows(docs, "doc_id", STRIDE, passing), "document-windows")
     columns = ["template", "slots", "values", "at"]
-    pairs = (found.select("seed", F.col("id").alias("doc_id"), F.struct(*columns).alias("doc"))
-             .join(items.select("seed", F.col("id").alias("item_id"), F.struct(*columns).alias("item")), "seed"))
+    pairs = (found.select("seed", "caseless", F.col("id").alias("doc_id"), F.struct(*columns).alias("doc"))
+             .join(items.select("seed", "caseless", F.col("id").alias("item_id"), F.struct(*columns).alias("item")), ["seed", "caseless"]))
     return (pairs.where(_shared("item", "doc") >= MIN_RUN)
-            .groupBy("doc_id", "item_id").agg(F.count("*").alias("matches")))
+            .groupBy("doc_id", "item_id").agg(F.greatest(F.count_if("caseless"), F.count_if(~F.col("caseless"))).alias("matches")))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
