@@ -11,7 +11,8 @@ one of the document's windows of ``WINDOW`` words that start at every
 ``STRIDE``-th word, so only those windows are looked up, by hash join against
 the benchmark's windows at every word. Around each match the shared stretch is
 then followed word by word, and its slots must be consistent: one value in the
-benchmark always stands for one value in the document.
+benchmark always stands for one value in the document. Items with fewer words
+are looked up whole, at every word of the documents.
 
 A bit map of fixed size, filled from the benchmark's window hashes, goes to all
 tasks to keep windows that cannot match out of the join. A larger benchmark
@@ -28,7 +29,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BooleanType
 
 from strata.llm.storage import saved
 from strata.sources.tables import read_table
@@ -129,21 +130,38 @@ class Templates:
             yield named, (h, slot, codes)
 
 
-def _windows(hashes: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the windows that start at every ``stride``-th word."""
-    starts = np.arange(0, max(0, len(hashes) - WINDOW + 1), stride)
+def _windows(hashes: np.ndarray, stride: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of the windows of ``size`` words that start at every ``stride``-th word."""
+    starts = np.arange(0, max(0, len(hashes) - size + 1), stride)
     total = np.zeros(len(starts), dtype=np.uint64)
-    for i in range(WINDOW):
+    for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + i]
     return starts, total ^ (total >> np.uint64(29))
 
 
-_ROW = "caseless boolean, template array<long>, slots array<byte>, values array<string>, at int, seed long"
+_ROW = "caseless boolean, whole int, template array<long>, slots array<byte>, values array<string>, at int, seed long"
 
 
-def _template_windows(rows: DataFrame, id_column: str, stride: int, passing: np.ndarray | None) -> DataFrame:
-    """The windows of each text with what surrounds them; ``passing`` is the bit map of window hashes worth keeping."""
-    reach = MIN_RUN - WINDOW
+def _template_windows(rows: DataFrame, id_column: str, passing: np.ndarray | None = None, short: Iterable[tuple[bool, int]] = ()) -> DataFrame:
+    """The windows of each text with what surrounds them.
+
+    Benchmark items have windows at every word, or one window of all their words
+    if these are fewer than ``MIN_RUN``; ``whole`` is then their number, else 0.
+    For documents, ``passing`` is the bit map of window hashes worth keeping, and
+    ``short`` has the sort of template and the length of all short items.
+    """
+    def lengths(caseless: bool, words: int) -> list[int]:
+        if passing is None:
+            return [words if words < MIN_RUN else 0]
+        return [0, *(n for sort, n in short if sort == caseless)]
+
+    def windows(hashes: np.ndarray, whole: int) -> tuple[np.ndarray, np.ndarray]:
+        starts, seeds = _windows(hashes, 1 if whole or passing is None else STRIDE, whole or WINDOW)
+        if passing is not None and len(starts):
+            bits = seeds >> np.uint64(64 - FILTER_BITS)
+            hit = (passing[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            starts, seeds = starts[hit], seeds[hit]
+        return starts, seeds
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Templates()
@@ -151,22 +169,22 @@ def _template_windows(rows: DataFrame, id_column: str, stride: int, passing: np.
             out = []
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at: at + 500]
-                for key, caseless, (hashes, slots, codes) in ((k, *t) for k, both in zip(part["id"], templates.read(part["text"])) for t in enumerate(both)):
-                    starts, seeds = _windows(hashes, stride)
-                    if passing is not None and len(starts):
-                        bits = seeds >> np.uint64(64 - FILTER_BITS)
-                        hit = (passing[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                        starts, seeds = starts[hit], seeds[hit]
-                    for start, seed in zip(starts.tolist(), seeds.view(np.int64).tolist()):
-                        low, high = max(0, start - reach), start + WINDOW + reach
-                        out.append((key, bool(caseless), hashes[low:high].view(np.int64), slots[low:high], [templates.values[c] for c in codes[low:high]], start - low, seed))
-            yield pd.DataFrame(out, columns=["id", "caseless", "template", "slots", "values", "at", "seed"])
+                for key, both in zip(part["id"], templates.read(part["text"])):
+                    for caseless, (hashes, slots, codes) in zip((False, True), both):
+                        for whole in lengths(caseless, len(hashes)):
+                            starts, seeds = windows(hashes, whole)
+                            reach = 0 if whole else MIN_RUN - WINDOW
+                            for start, seed in zip(starts.tolist(), seeds.view(np.int64).tolist()):
+                                low, high = max(0, start - reach), start + (whole or WINDOW) + reach
+                                values = [templates.values[c] for c in codes[low:high]]
+                                out.append((key, caseless, whole, hashes[low:high].view(np.int64), slots[low:high], values, start - low, seed))
+            yield pd.DataFrame(out, columns=["id", "caseless", "whole", "template", "slots", "values", "at", "seed"])
 
     kind = rows.schema[id_column].dataType.simpleString()
     return rows.select(F.col(id_column).alias("id"), "text").mapInPandas(cut, f"id {kind}, {_ROW}")
 
 
-def shared_run(a: dict, b: dict) -> int:
+def shared_run(a: dict, b: dict, window: int = WINDOW) -> int:
     """Length of the slot-consistent stretch that two templates share around their windows; 0 if there are too few literals."""
     meaning: dict[tuple[int, str], str] = {}
     literals = 0
@@ -180,42 +198,51 @@ def shared_run(a: dict, b: dict) -> int:
             return a["values"][i] == b["values"][j]
         return meaning.setdefault((a["slots"][i], a["values"][i]), b["values"][j]) == b["values"][j]
 
-    if not all(agree(a["at"] + i, b["at"] + i) for i in range(WINDOW)):
+    if not all(agree(a["at"] + i, b["at"] + i) for i in range(window)):
         return 0
-    length = WINDOW
-    for step, i in ((1, WINDOW), (-1, -1)):
+    length = window
+    for step, i in ((1, window), (-1, -1)):
         while agree(a["at"] + i, b["at"] + i):
             length, i = length + 1, i + step
     return length if literals >= MIN_LITERALS else 0
 
 
-@F.pandas_udf(IntegerType())
-def _shared(item: pd.DataFrame, doc: pd.DataFrame) -> pd.Series:
-    return pd.Series([shared_run(a, b) for a, b in zip(item.to_dict("records"), doc.to_dict("records"))], dtype="int32")
+def matching(item: dict, doc: dict, caseless: bool, whole: int) -> bool:
+    """Whether the stretch around two equal windows is long enough; a short item with few literals must be equal word for word."""
+    if whole and caseless and list(item["values"]) == list(doc["values"]):
+        return True
+    return shared_run(item, doc, whole or WINDOW) >= (whole or MIN_RUN)
+
+
+@F.pandas_udf(BooleanType())
+def _matching(item: pd.DataFrame, doc: pd.DataFrame, caseless: pd.Series, whole: pd.Series) -> pd.Series:
+    return pd.Series([matching(*row) for row in zip(item.to_dict("records"), doc.to_dict("records"), caseless, whole)], dtype=bool)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs ``doc_id``, ``item_id`` of documents that hold at least ``MIN_RUN`` template words of an item, and the ``matches`` found.
+    """Pairs ``doc_id``, ``item_id`` of documents that hold at least ``MIN_RUN`` template words of an item, or all if it has fewer, and the ``matches`` found.
 
     ``matches`` counts windows of the sort of template that has more of them.
     Where a document's capitals tell no names, other names than the item's end
-    a shared stretch.
-    Null and empty texts match nothing. Items with fewer template words than
-    ``MIN_RUN`` are too short to tell a copy from chance and match nothing
-    either. Repeated rows give the same pair once. Other columns are ignored.
+    a shared stretch. An item of fewer than ``MIN_LITERALS`` literal words matches
+    only with its own numbers, names and units; one of a single word matches
+    wherever that word stands. Null and empty texts match nothing. Repeated rows
+    give the same pair once. Other columns are ignored.
     """
-    items = saved(_template_windows(benchmark, "item_id", 1, None), "benchmark-windows")
+    items = saved(_template_windows(benchmark, "item_id"), "benchmark-windows")
     slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int")
     filled = (items.select(F.shiftright(slot, 3).alias("byte"), slot.bitwiseAND(F.lit(7)).alias("bit")).groupBy("byte")
               .agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")))
     passing = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
     for byte, bits in filled.collect():  # at most one row per byte of the map
         passing[byte] = bits
-    found = saved(_template_windows(docs, "doc_id", STRIDE, passing), "document-windows")
+    short = [tuple(row) for row in items.where("whole > 0").select("caseless", "whole").distinct().collect()]  # fewer than 2 * MIN_RUN
+    found = saved(_template_windows(docs, "doc_id", passing, short), "document-windows")
+    sort = ["seed", "caseless", "whole"]
     columns = ["template", "slots", "values", "at"]
-    pairs = (found.select("seed", "caseless", F.col("id").alias("doc_id"), F.struct(*columns).alias("doc"))
-             .join(items.select("seed", "caseless", F.col("id").alias("item_id"), F.struct(*columns).alias("item")), ["seed", "caseless"]))
-    return (pairs.where(_shared("item", "doc") >= MIN_RUN)
+    pairs = (found.select(*sort, F.col("id").alias("doc_id"), F.struct(*columns).alias("doc"))
+             .join(items.select(*sort, F.col("id").alias("item_id"), F.struct(*columns).alias("item")), sort))
+    return (pairs.where(_matching("item", "doc", "caseless", "whole"))
             .groupBy("doc_id", "item_id").agg(F.greatest(F.count_if("caseless"), F.count_if(~F.col("caseless"))).alias("matches")))
 
 
