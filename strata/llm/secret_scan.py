@@ -5,12 +5,17 @@ word such as "secret" or "auth" is a candidate. Its novelty is what it adds to
 the compressed size of its surroundings: a zstandard compressor is primed with
 common identifiers and with the text around the candidate, and the bytes it
 then needs for the candidate are counted. Names that occur nearby or in the
-dictionary cost next to nothing, random keys cost about a byte per character.
+dictionary cost next to nothing, short random keys cost about a byte per
+character. Long ones cost less, since the compressor makes use of their small
+alphabet, so they are compared with random strings of their length and alphabet.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -21,6 +26,7 @@ from strata.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
 MIN_NOVELTY = 0.8  # compressed bytes added per character
+MIN_RANDOMNESS = 0.92  # the same as a share of what a random string adds
 CONTEXT_CHARS = 1_000  # on either side, to prime the compressor
 CLUE_CHARS = 40  # how far before a candidate a sensitive word may stand
 
@@ -40,13 +46,38 @@ IDENTIFIERS = (
     "00000000-0000-0000-0000-000000000000 ").encode()
 
 
+_HEX_DIGITS = [string.digits + "ABCDEF", string.digits + "abcdef", string.hexdigits]
+_BASE_32 = [string.ascii_uppercase + "234567", string.ascii_lowercase + "234567"]
+_CLASSES = [string.digits, string.ascii_uppercase, string.ascii_lowercase]
+
+
+def _added(data: bytes, known: zstandard.ZstdCompressionDict | None) -> int:
+    """Compressed bytes of ``data`` beyond those of an empty text."""
+    compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False, write_checksum=False)
+    return len(compressor.compress(data)) - len(compressor.compress(b""))
+
+
+@lru_cache(1_000)
+def _random_cost(alphabet: str, length: int) -> int:
+    """The least that a few random strings add; always the same ones."""
+    rng = random.Random(length)
+    return min(_added("".join(rng.choices(alphabet, k=length)).encode(), None) for _ in range(8))
+
+
+def randomness(key: str, added: float) -> float:
+    """``added`` compressed bytes of a key as a share of what a random string of its length and alphabet adds."""
+    used = [c for c in key if c.isalnum()]
+    alphabet = next((a for a in _HEX_DIGITS if sum(c in a for c in used) >= 0.9 * len(used)), None)  # a prefix may use other letters
+    alphabet = alphabet or next((a for a in _BASE_32 if set(a).issuperset(used)), None) or "".join(c for c in _CLASSES if set(c).intersection(used))
+    return added / _random_cost(alphabet, len(key))
+
+
 def novelty(text: str, start: int, end: int) -> float:
     """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte."""
     before, behind = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + behind.encode("utf-8", "replace") + before.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False, write_checksum=False)
     data = text[start:end].encode("utf-8", "replace")
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / max(1, len(data))
+    return _added(data, known) / max(1, len(data))
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int, float]]:
@@ -61,7 +92,8 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int, float]]:
         start, end = m.span()
         mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
         if mixed and _CLUE.search(text, max(0, start - CLUE_CHARS), start) and not any(a < end and start < b for a, b in known):
-            if (found := novelty(text, start, end)) >= MIN_NOVELTY:
+            found = novelty(text, start, end)
+            if found >= MIN_NOVELTY or randomness(m[0], found * len(m[0])) >= MIN_RANDOMNESS:
                 spans.append((start, 3, end, found))
     return sorted(spans)
 
