@@ -31,13 +31,15 @@ def fixity_tree(records: DataFrame) -> DataFrame:
     """Hashes of all nodes: ``level`` (0 for records), ``node``, ``digest`` and ``length`` in bytes.
 
     ``records`` has ``record_id`` (long) and ``record`` (binary). Rows with one
-    id form one leaf, in the order of their hashes; null ids form an archive of
+    id form one leaf, in the order of their hashes and with the number of their
+    copies; null ids form an archive of
     their own. A node's number is that of its children without the last four bits.
     """
     leaves = (records.select(F.col("record_id").alias("node"), F.sha2("record", 256).alias("digest"), F.octet_length("record").cast("long").alias("length"))
-              .groupBy("node").agg(F.count("*").alias("copies"), F.sort_array(F.collect_set(F.struct("digest", "length"))).alias("rows"))
-              .select("node", F.sha2(F.concat_ws(",", "copies", F.array_join(F.transform("rows", lambda r: r["digest"]), ",")).cast("binary"), 256).alias("digest"),
-                      (F.aggregate("rows", F.lit(0).cast("long"), lambda s, r: s + r["length"])).alias("length")))
+              .groupBy("node", "digest", "length").agg(F.count("*").alias("copies"))
+              .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("digest", "length", "copies"))).alias("rows"))
+              .select("node", F.sha2(F.array_join(F.transform("rows", lambda r: F.concat_ws(":", r["copies"], r["digest"])), ",").cast("binary"), 256).alias("digest"),
+                      F.aggregate("rows", F.lit(0).cast("long"), lambda s, r: s + r["length"] * r["copies"]).alias("length")))
     level = saved(leaves.withColumn("level", F.lit(0)), "fixity-tree")
     tree = level
     for height in range(1, LEVELS + 1):
