@@ -35,10 +35,18 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _joined(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` within conversations; null is a ``conv_id`` like any other."""
+    right = right.withColumnsRenamed({"conv_id": "other_conv_id", key: "other_key"})
+    same = F.col("conv_id").eqNullSafe(F.col("other_conv_id")) & (F.col(key) == F.col("other_key"))
+    return left.join(right, same, how).drop("other_conv_id", "other_key")
+
+
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Messages of plain conversations (``conv_id``, ``turn``, ``role``, ``text``), each answering the one before.
 
     Repeated rows stay; rows of one turn are ordered by role and text, null first.
+    Rows without ``conv_id`` form one conversation.
     """
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     return turns.select("conv_id", place.alias("message"), F.when(place > 1, place - 1).alias("answers"), "role", "text", F.lit(0.0).alias("score"))
@@ -51,18 +59,19 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     and ``score``. A branch's score is the mean of its messages' scores; ties go
     to the longer branch, then to the smaller leaf. Null scores count as zero.
     A message that answers an unknown one is a root. Messages that answer each
-    other in a circle have no root and are left out.
+    other in a circle have no root and are left out. Messages without ``conv_id``
+    belong together.
     """
     nodes = messages.select("conv_id", "message", "answers", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("conv_id", F.col("message").alias("answers"), F.lit(True).alias("known"))
-    start = (nodes.join(known, ["conv_id", "answers"], "left")
+    start = (_joined(nodes, known, "answers", "left")
              .select("conv_id", "message", F.when(F.col("known"), F.col("answers")).alias("above"), "score", F.lit(1).cast("long").alias("depth")))
     jumps = [saved(start, "reply-paths")]
     open_paths = jumps[0].where("above is not null").count()
     while open_paths:
         now = jumps[-1]
         up = now.select("conv_id", F.col("message").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"), F.col("depth").alias("deeper"))
-        longer = now.where("above is not null").join(up, ["conv_id", "above"]).select(
+        longer = _joined(now.where("above is not null"), up, "above").select(
             "conv_id", "message", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("deeper")).alias("depth"))
         now = saved(now.where("above is null").union(longer), "reply-paths")
         still_open = now.where("above is not null").count()
@@ -72,13 +81,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         open_paths = still_open
     whole = jumps[-1].where("above is null")
     answered = nodes.select("conv_id", F.col("answers").alias("message"))
-    leaves = whole.join(answered, ["conv_id", "message"], "left_anti")
+    leaves = _joined(whole, answered, "message", "left_anti")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy((F.col("score") / F.col("depth")).desc(), F.col("depth").desc(), "message"))
     paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("conv_id", "branch", "message")
     for jump in reversed(jumps[:-1]):
-        above = paths.join(jump.where("above is not null"), ["conv_id", "message"]).select("conv_id", "branch", F.col("above").alias("message"))
+        above = _joined(paths, jump.where("above is not null"), "message").select("conv_id", "branch", F.col("above").alias("message"))
         paths = saved(paths.union(above), "reply-branches")
-    return paths.join(whole.select("conv_id", "message", "depth"), ["conv_id", "message"])
+    return _joined(paths, whole.select("conv_id", "message", "depth"), "message")
 
 
 def formatted(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -87,7 +96,7 @@ def formatted(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``loss`` lists the offset and length, in characters, of what is trained on:
     the texts of ``TRAINED_ROLE``, without markers.
     """
-    rows = best_branches(messages, branches).join(messages.select("conv_id", "message", "role", "text"), ["conv_id", "message"])
+    rows = _joined(best_branches(messages, branches), messages.select("conv_id", "message", "role", "text"), "message")
     head, text = F.concat(F.lit(HEAD), escaped(F.col("role")), F.lit(ROLE_END)), escaped(F.col("text"))
     rows = rows.select("conv_id", "branch", "depth", "role", head.alias("head"), text.alias("body"))
     before = Window.partitionBy("conv_id", "branch").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
