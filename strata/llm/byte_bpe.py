@@ -7,8 +7,9 @@ is a literal of the plan, as an array of small maps found by hash.
 
 Merging is folded once per distinct piece for the ``COMMON_PIECES`` most
 frequent pieces of the corpus, counted over all documents. Their ids form a
-second literal whose size does not follow the corpus. The other, rare pieces
-are merged by the same fold where they stand, so no token is ever shuffled.
+second literal whose size does not follow the corpus, as it has no piece of more
+than ``COMMON_BYTES``. The other pieces, rare or long, are merged by the same
+fold where they stand, so no token is ever shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p
           + _SPACE + "]+(?![^" + _SPACE + "])|[" + _SPACE + "]+")
 
 COMMON_PIECES = 1 << 18
+COMMON_BYTES = 128
 LONG_PIECE = 64  # parts from which all pairs of the lowest rank merge in one step where that is safe
 TOKEN_BUCKETS = 1 << 15
 PIECE_BUCKETS = 1 << 17
@@ -153,6 +155,12 @@ def _pieces(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECES), F.lit(0))
 
 
+def common_pieces(docs: DataFrame) -> DataFrame:
+    """The most frequent pieces of all texts as ``key``, bounded in number and in bytes."""
+    pieces = docs.select(F.explode(_pieces(F.col("text"))).alias("key")).where(F.octet_length("key") <= COMMON_BYTES)
+    return pieces.groupBy("key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "key").limit(COMMON_PIECES).select("key")
+
+
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Every row of ``docs`` as the struct ``doc``, with its token ``ids`` and their ``decoded`` bytes.
 
@@ -160,9 +168,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     special tokens. A null text counts as empty and has no ids.
     """
     vocabulary = Vocabulary(docs.sparkSession, ranks_path)
-    counted = docs.select(F.explode(_pieces(F.col("text"))).alias("key")).groupBy("key").agg(F.count("*").alias("n"))
-    common = counted.orderBy(F.desc("n"), "key").limit(COMMON_PIECES).select("key")
-    common = saved(common.repartition("key").select("key", vocabulary.encoded(F.col("key")).alias("value")), "common-pieces")
+    common = saved(common_pieces(docs).repartition("key").select("key", vocabulary.encoded(F.col("key")).alias("value")), "common-pieces")
     table = _lookup_table(common, PIECE_BUCKETS)
     ids = F.flatten(F.transform("pieces", lambda p: F.coalesce(_looked_up(table, p, PIECE_BUCKETS), vocabulary.encoded(p))))
     rows = docs.select(F.struct("*").alias("doc"), _pieces(F.col("text")).alias("pieces")).select("doc", ids.alias("ids"))
