@@ -16,20 +16,18 @@ from __future__ import annotations
 
 import os
 import uuid
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
+from strata.llm.chunks import text_encoder
 from strata.llm.storage import saved
 from strata.session import fresh_folder
 from strata.sources.tables import read_table
@@ -37,11 +35,9 @@ from strata.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# How byte-level tokenizers split a text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-
-_KEPT_PIECES = 900_000  # distinct pieces a worker remembers
 _SLACK = 2  # bits per key in each level
+_FEW = 16  # rows that are read one by one
+_BLOCK = np.dtype([("bits", "<u8"), ("rank", "<u8")])  # 64 bits of a level, and how many are set in all before them
 _SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("offset", "<u8")])
 
 
@@ -61,61 +57,85 @@ def record_keys(ids: np.ndarray, copies: np.ndarray) -> np.ndarray:
 class PerfectHash:
     """Maps each of n distinct 64-bit keys to its own number below n."""
 
-    def __init__(self, levels: list[np.ndarray]) -> None:
-        self.levels = levels
-        self.ranks, total = [], 0
-        for bits in levels:
-            self.ranks.append(total + np.cumsum(bits) - bits)
-            total += int(bits.sum())
+    def __init__(self, sizes: list[int], levels: list) -> None:
+        """``levels`` are tables of ``_BLOCK`` rows, in memory or in a file, each with the number of its bits in ``sizes``."""
+        self.sizes, self.levels = sizes, levels
 
     @classmethod
     def of(cls, keys: np.ndarray) -> PerfectHash:
-        levels: list[np.ndarray] = []
+        sizes, levels, total = [], [], 0
         while len(keys):
-            at = _mixed(keys, len(levels)) % np.uint64(_SLACK * len(keys))
-            alone = np.bincount(at.astype(np.int64), minlength=_SLACK * len(keys)) == 1
-            levels.append(alone.astype(np.int64))
+            size = _SLACK * len(keys)
+            at = (_mixed(keys, len(levels)) % np.uint64(size)).astype(np.int64)
+            alone = np.bincount(at, minlength=-(-size // 64) * 64) == 1
+            level = np.empty(len(alone) // 64, _BLOCK)
+            level["bits"] = np.packbits(alone, bitorder="little").view("<u8")
+            level["rank"] = total + np.cumsum(np.bitwise_count(level["bits"])) - np.bitwise_count(level["bits"])
+            total += int(alone.sum())
+            sizes.append(size)
+            levels.append(level)
             keys = keys[~alone[at]]
-        return cls(levels)
+        return cls(sizes, levels)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key; a key that was not in the set gets any slot or -1."""
         slots = np.full(len(keys), -1, dtype=np.int64)
         left = np.arange(len(keys))
-        for level, (bits, ranks) in enumerate(zip(self.levels, self.ranks)):
-            at = (_mixed(keys[left], level) % np.uint64(len(bits))).astype(np.int64)
-            here = bits[at] == 1
-            slots[left[here]] = ranks[at[here]]
+        for level, (size, blocks) in enumerate(zip(self.sizes, self.levels)):
+            if not len(left):
+                break
+            at = _mixed(keys[left], level) % np.uint64(size)
+            found, bit = blocks[(at >> np.uint64(6)).astype(np.int64)], at & np.uint64(63)
+            here = (found["bits"] >> bit & np.uint64(1)) == 1
+            below = found["bits"] & ((np.uint64(1) << bit) - np.uint64(1))
+            slots[left[here]] = (found["rank"] + np.bitwise_count(below))[here]
             left = left[~here]
         return slots
 
 
 def index_bytes(keys: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> bytes:
-    """An index file: the number of levels, their sizes, their bits and the slots; offsets and lengths count ids."""
+    """An index file: the number of levels, their sizes, their blocks and the slots; offsets and lengths count ids."""
     table = PerfectHash.of(keys)
     slots = np.empty(len(keys), dtype=_SLOT)
     at = table.slots(keys)
     slots["fingerprint"][at] = _mixed(keys, 99) >> np.uint64(32)
     slots["offset"][at], slots["length"][at] = offsets, lengths
-    sizes = np.array([len(table.levels), *map(len, table.levels)], dtype="<u8")
-    return b"".join([sizes.tobytes(), *(np.packbits(b.astype(np.uint8)).tobytes() for b in table.levels), slots.tobytes()])
+    sizes = np.array([len(table.levels), *table.sizes], dtype="<u8")
+    return b"".join([sizes.tobytes(), *(level.tobytes() for level in table.levels), slots.tobytes()])
+
+
+class StoredTable:
+    """Rows of a file: few are read one by one, many by reading all rows once."""
+
+    def __init__(self, file, kind: np.dtype, start: int, length: int) -> None:
+        self.file, self.kind, self.start, self.length = file, kind, start, length
+        self.whole: np.ndarray | None = None
+
+    def __len__(self) -> int:
+        return self.length
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        width = self.kind.itemsize
+        if self.whole is None and len(rows) <= _FEW:
+            return np.frombuffer(b"".join(self.file.read_at(width, self.start + width * row) for row in rows.tolist()), self.kind)
+        if self.whole is None:
+            self.whole = np.frombuffer(self.file.read_at(width * self.length, self.start), self.kind)
+        return self.whole[rows]
 
 
 class Shard:
-    """Keyed access to one shard."""
+    """Keyed access to one shard. Opening it reads only the sizes of its tables."""
 
     def __init__(self, path: str) -> None:
         store, name = fs.FileSystem.from_uri(path)
-        with store.open_input_file(f"{name}.index") as file:
-            data = file.read()
-        count = int(np.frombuffer(data, "<u8", 1)[0])
-        sizes = np.frombuffer(data, "<u8", count, 8).astype(int)
+        index = store.open_input_file(f"{name}.index")
+        count = int(np.frombuffer(index.read_at(8, 0), "<u8")[0])
+        sizes = np.frombuffer(index.read_at(8 * count, 8), "<u8").astype(int).tolist()
         at, levels = 8 * (count + 1), []
         for size in sizes:
-            width = (size + 7) // 8
-            levels.append(np.unpackbits(np.frombuffer(data, np.uint8, width, at))[:size].astype(np.int64))
-            at += width
-        self.hash, self.table = PerfectHash(levels), np.frombuffer(data, _SLOT, offset=at)
+            levels.append(StoredTable(index, _BLOCK, at, -(-size // 64)))
+            at += _BLOCK.itemsize * len(levels[-1])
+        self.hash, self.table = PerfectHash(sizes, levels), StoredTable(index, _SLOT, at, (index.size() - at) // _SLOT.itemsize)
         self.payload = store.open_input_file(f"{name}.ids")
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,43 +150,6 @@ class Shard:
         return np.frombuffer(self.payload.read_at(width * length, width * offset), f"<u{width}")
 
 
-class Encoder:
-    """Encodes texts with a tokenizer, remembering the pieces it has seen."""
-
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.seen: dict[str, bytes] = {}
-        self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and not self.tokenizer.normalizer \
-            and not self.tokenizer.pre_tokenizer.add_prefix_space
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        kind = "H" if self.width == 2 else "I"
-        return [array(kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Raw ids of a text. A byte-level tokenizer never merges across pieces, so each distinct piece is encoded once."""
-        if not self.by_piece:
-            return self._encoded([text])[0]
-        pieces = PIECES.findall(text)
-        if len(self.seen) > _KEPT_PIECES:
-            self.seen.clear()
-        parts = list(map(self.seen.get, pieces))
-        if None in parts:
-            new = list({p for p, part in zip(pieces, parts) if part is None})
-            self.seen.update(zip(new, self._encoded(new)))
-            parts = map(self.seen.__getitem__, pieces)
-        return b"".join(parts)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that tasks profit from what earlier ones have seen."""
-    return Encoder(definition)
-
-
 def _copies(ids: np.ndarray, last: tuple[int | None, int]) -> tuple[np.ndarray, tuple[int | None, int]]:
     """How many rows with the same id came before, in sorted ids; ``last`` carries the count across batches."""
     counts = np.zeros(len(ids), dtype=np.int64)
@@ -186,8 +169,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(definition)
         end = END_ID.to_bytes(encoder.width, "little")
         shard = TaskContext.get().partitionId()
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
@@ -195,27 +178,27 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         store.create_dir(name.rpartition("/")[0], recursive=True)
         keys, lengths, last, first = [], [], (None, 0), None
         with store.open_output_stream(f"{name}.ids") as payload:
-            for frame in frames:
-                ids = frame["doc_id"].to_numpy(dtype=np.int64)
+            for batch in batches:
+                ids = batch["doc_id"].to_numpy()
                 if not len(ids):
                     continue
                 first = int(ids[0]) if first is None else first
                 copies, last = _copies(ids, last)
                 keys.append(record_keys(ids, copies))
-                for text in frame["text"]:
-                    data = encoder.encode(text or "") + end
-                    payload.write(data)
-                    lengths.append(len(data) // encoder.width)
+                for tokens in encoder.encode(batch["text"]):
+                    payload.write(tokens.tobytes() + end)
+                    lengths.append(len(tokens) + 1)
         if first is None:
             return
         lengths = np.array(lengths, dtype=np.int64)
         with store.open_output_stream(f"{name}.index") as index:
             index.write(index_bytes(np.concatenate(keys), np.cumsum(lengths) - lengths, lengths))
-        yield pd.DataFrame({"shard": [shard], "path": [path], "first_id": [first], "n_docs": [len(lengths)], "n_tokens": [int(lengths.sum())], "width": [encoder.width]})
+        row = {"shard": shard, "path": path, "first_id": first, "n_docs": len(lengths), "n_tokens": int(lengths.sum()), "width": encoder.width}
+        yield pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("path", pa.string()), *((c, pa.int64()) for c in ("first_id", "n_docs", "n_tokens")), ("width", pa.int32())]))
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return saved(ordered.mapInPandas(write, "shard int, path string, first_id long, n_docs long, n_tokens long, width int"), "token-shards")
+    return saved(ordered.mapInArrow(write, "shard int, path string, first_id long, n_docs long, n_tokens long, width int"), "token-shards")
 
 
 def read_digests(keys: DataFrame, shards: DataFrame) -> DataFrame:
