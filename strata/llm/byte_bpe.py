@@ -5,11 +5,11 @@ neighbouring parts whose joined bytes have the lowest rank is merged, again and
 again, until no pair has a rank; the ranks are the token ids. The rank map
 is a literal of the plan, as an array of small maps found by hash.
 
-Merging is folded once per distinct piece for the ``COMMON_PIECES`` most
-frequent pieces of the corpus, counted over all documents. Their ids form a
-second literal whose size does not follow the corpus, as it has no piece of more
-than ``COMMON_BYTES``. The other pieces, rare or long, are merged by the same
-fold where they stand, so no token is ever shuffled.
+Texts are cut into chunks, words with the white space before them. Merging is folded
+once for each of the most frequent chunks of the corpus, counted over all documents;
+their ids are sent to all tasks, in a table whose size does not follow the corpus. The
+other chunks, rare or long, are merged by the same fold where they stand, so no token is
+ever shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 
-import xxhash
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from strata.llm.storage import saved
+from strata.llm.chunks import chunk_of, distinct_chunks
+from strata.llm.storage import most_frequent, saved
 from strata.session import run_token
 from strata.sources.tables import read_table
 
@@ -33,11 +38,10 @@ _SPACE = "\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+|["
           + _SPACE + "]+(?![^" + _SPACE + "])|[" + _SPACE + "]+")
 
-COMMON_PIECES = 1 << 18
+COMMON_CHUNKS = 1 << 20
 COMMON_BYTES = 128
 LONG_PIECE = 64  # parts from which all pairs of the lowest rank merge in one step where that is safe
 TOKEN_BUCKETS = 1 << 15
-PIECE_BUCKETS = 1 << 17
 
 
 def _bucket(key: Column, buckets: int) -> Column:
@@ -106,6 +110,10 @@ class Vocabulary:
         data = piece.cast("binary")
         return _bound(_looked_up(self._marks, data, TOKEN_BUCKETS), lambda whole: F.when(whole.isNotNull(), F.array(F.shiftright(whole, 1))).otherwise(self._merged(data)))
 
+    def encoded_text(self, text: Column) -> Column:
+        """The token ids of a text, piece by piece."""
+        return F.flatten(F.transform(_pieces(text), self.encoded))
+
     def _merged(self, data: Column) -> Column:
         """Fold merges over the edges of the parts; ``pairs`` holds the mark of each two neighbouring parts, or null."""
         def mark(start: Column, end: Column) -> Column:
@@ -155,10 +163,48 @@ def _pieces(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECES), F.lit(0))
 
 
-def common_pieces(docs: DataFrame) -> DataFrame:
-    """The most frequent pieces of all texts as ``key``, bounded in number and in bytes."""
-    pieces = docs.select(F.explode(_pieces(F.col("text"))).alias("key")).where(F.octet_length("key") <= COMMON_BYTES)
-    return pieces.groupBy("key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "key").limit(COMMON_PIECES).select("key")
+def common_chunks(docs: DataFrame) -> DataFrame:
+    """The keys of the most frequent chunks of all texts, bounded in number and in bytes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, numbers, keys in distinct_chunks(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(np.bincount(numbers, minlength=len(keys)))], ["key", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "key string, n long").where(F.octet_length("key") <= COMMON_BYTES).groupBy("key").agg(F.sum("n").alias("n"))
+    return most_frequent(saved(counts.where("n > 1"), "chunk-counts"), COMMON_CHUNKS).select("key")
+
+
+_KNOWN: dict[str, dict[str, bytes]] = {}  # the table that this worker process has loaded last
+
+
+def _known(name: str, table: pa.Table) -> dict[str, bytes]:
+    """Raw 32-bit ids by chunk key."""
+    if name not in _KNOWN:
+        ids = table["ids"].combine_chunks()
+        data, edges = ids.values.to_numpy().tobytes(), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+        _KNOWN.clear()
+        _KNOWN[name] = {key: data[start:end] for key, start, end in zip(table["key"].to_pylist(), edges, edges[1:])}
+    return _KNOWN[name]
+
+
+SEGMENTS = ArrayType(StructType([StructField("ids", ArrayType(IntegerType())), StructField("rest", StringType())]))
+
+
+def segments(starts: np.ndarray, numbers: np.ndarray, keys: list[str], known: dict[str, bytes]) -> pa.ListArray:
+    """Each text as a list of segments: ids of known chunks, then a chunk that is not known (null at the text's end)."""
+    values = list(map(known.get, keys))
+    joined = pa.array([v or b"" for v in values], pa.large_binary()).take(pa.array(numbers))
+    edges = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, 8 * joined.offset) // 4
+    ids = np.frombuffer(joined.buffers()[2], np.int32, edges[-1]) if edges[-1] else np.empty(0, np.int32)
+    rare = np.flatnonzero(np.array([v is None for v in values])[numbers])
+    # A segment ends behind each unknown chunk, and where the text ends.
+    ends = np.concatenate([rare + 1, starts[1:]])
+    order = np.argsort(ends, kind="stable")
+    texts = pa.array([chunk_of(key) if value is None else None for key, value in zip(keys, values)], pa.string())
+    rest = texts.take(pa.array(np.concatenate([numbers[rare], np.zeros(len(starts) - 1, numbers.dtype)])[order], mask=(order >= len(rare))))
+    parts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], edges[ends[order]]]).astype(np.int32)), pa.array(ids))
+    last = np.flatnonzero(order >= len(rare)) + 1
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], last]).astype(np.int32)), pa.StructArray.from_arrays([parts, rest], ["ids", "rest"]))
 
 
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -167,13 +213,28 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ids`` equal those of the reference encoder for the same rank file, without
     special tokens. A null text counts as empty and has no ids.
     """
-    vocabulary = Vocabulary(docs.sparkSession, ranks_path)
-    common = saved(common_pieces(docs).repartition("key").select("key", vocabulary.encoded(F.col("key")).alias("value")), "common-pieces")
-    table = _lookup_table(common, PIECE_BUCKETS)
-    ids = F.flatten(F.transform("pieces", lambda p: F.coalesce(_looked_up(table, p, PIECE_BUCKETS), vocabulary.encoded(p))))
-    rows = docs.select(F.struct("*").alias("doc"), _pieces(F.col("text")).alias("pieces")).select("doc", ids.alias("ids"))
+    spark = docs.sparkSession
+    vocabulary = Vocabulary(spark, ranks_path)
+    key = F.col("key")
+    chunk = F.when(key.startswith("\0"), F.expr("substring(key, 2)")).when(key.startswith("\n"), key).otherwise(F.concat(F.lit(" "), key))
+    table = saved(common_chunks(docs).repartition("key").select("key", vocabulary.encoded_text(chunk).alias("ids")), "common-chunks").toArrow()
+    sent, name, place = spark.sparkContext.broadcast(table), run_token(), docs.columns.index("text")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known(name, sent.value)
+        for batch in batches:
+            at = 0
+            for starts, numbers, keys in distinct_chunks(pc.struct_field(batch["doc"], [place])):
+                yield pa.RecordBatch.from_arrays([batch["doc"].slice(at, len(starts) - 1), segments(starts, numbers, keys, known)], ["doc", "segments"])
+                at += len(starts) - 1
+
+    schema = StructType([StructField("doc", docs.schema), StructField("segments", SEGMENTS)])
+    found = docs.select(F.struct("*").alias("doc")).mapInArrow(look_up, schema)
+    none = F.array().cast("array<int>")
+    ids = F.flatten(F.transform("segments", lambda s: F.concat(s["ids"], F.when(s["rest"].isNotNull(), vocabulary.encoded_text(s["rest"])).otherwise(none))))
+    rows = found.select("doc", ids.alias("ids"))
     rows = rows.select("doc", "ids", vocabulary.decoded(F.col("ids")).alias("decoded"))
-    _drop_literals(docs.sparkSession, [table, *vocabulary.literals])
+    _drop_literals(spark, vocabulary.literals)
     return rows
 
 

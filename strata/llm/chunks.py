@@ -20,8 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 1_500_000  # distinct chunks that a worker remembers
-TOGETHER = 1 << 24  # bytes of text whose chunks are looked up together
+KEPT_CHUNKS = 1_200_000  # distinct chunks that a worker remembers
+TOGETHER = 1 << 23  # bytes of text whose chunks are looked up together
 
 _SPACES = "\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 # White space beside a space or line break, where a run of white space may be one token; NUL, which marks keys.
@@ -49,6 +49,20 @@ def chunk_of(key: str) -> str:
     return key if key[:1] == "\n" else " " + key
 
 
+def distinct_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """For successive slices of the texts: where each text's chunks start (and the last ends), the chunks' numbers, and the key of each number."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOGETHER, side="right")))
+        keys = chunk_keys(texts.slice(at, end - at))
+        distinct = keys.flatten().dictionary_encode()
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(keys).to_numpy())])
+        yield starts, distinct.indices.to_numpy(), distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = end
+
+
 class ChunkMemory:
     """What a function gives for chunks, worked out for many new chunks at a time."""
 
@@ -68,17 +82,9 @@ class ChunkMemory:
         return found
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[Any]]]:
-        """For successive slices of the texts: where each text's chunks start (and the last ends), the chunks' numbers, and the value of each number."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOGETHER, side="right")))
-            keys = chunk_keys(texts.slice(at, end - at))
-            distinct = keys.flatten().dictionary_encode()
-            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(keys).to_numpy())])
-            yield starts, distinct.indices.to_numpy(), self._values(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-            at = end
+        """Like ``distinct_chunks``, with the value of each number instead of its key."""
+        for starts, numbers, keys in distinct_chunks(texts):
+            yield starts, numbers, self._values(keys)
 
 
 class TextEncoder:

@@ -185,7 +185,10 @@ def _template_windows(rows: DataFrame, id_column: str, passing: np.ndarray | Non
 
 
 def shared_run(a: dict, b: dict, window: int = WINDOW) -> int:
-    """Length of the slot-consistent stretch that two templates share around their windows; 0 if there are too few literals."""
+    """Length of the slot-consistent stretch that two templates share around their windows.
+
+    With fewer than ``MIN_LITERALS`` literal words, only a stretch with equal numbers, names and units counts.
+    """
     meaning: dict[tuple[int, str], str] = {}
     literals = 0
 
@@ -198,13 +201,20 @@ def shared_run(a: dict, b: dict, window: int = WINDOW) -> int:
             return a["values"][i] == b["values"][j]
         return meaning.setdefault((a["slots"][i], a["values"][i]), b["values"][j]) == b["values"][j]
 
-    if not all(agree(a["at"] + i, b["at"] + i) for i in range(window)):
-        return 0
-    length = window
-    for step, i in ((1, window), (-1, -1)):
-        while agree(a["at"] + i, b["at"] + i):
-            length, i = length + 1, i + step
-    return length if literals >= MIN_LITERALS else 0
+    def equal(i: int, j: int) -> bool:
+        return 0 <= i < len(a["values"]) and 0 <= j < len(b["values"]) and a["slots"][i] == b["slots"][j] and a["values"][i] == b["values"][j]
+
+    def stretch(same) -> int:
+        if not all(same(a["at"] + i, b["at"] + i) for i in range(window)):
+            return 0
+        length = window
+        for step, i in ((1, window), (-1, -1)):
+            while same(a["at"] + i, b["at"] + i):
+                length, i = length + 1, i + step
+        return length
+
+    length = stretch(agree)
+    return length if literals >= MIN_LITERALS else stretch(equal)
 
 
 def matching(item: dict, doc: dict, caseless: bool, whole: int) -> bool:

@@ -54,7 +54,8 @@ def _repeated_positions(docs: DataFrame) -> DataFrame:
     repeated in ``docs`` count as one document.
     """
     lines = _numbered_lines(docs)
-    repeated = lines.groupBy("content", "check").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # Saved, so that the join's own partitions can be split where a line is very common.
+    repeated = saved(lines.groupBy("content", "check").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-lines")
     rows = lines.join(repeated, ["content", "check"]).repartition(*_DOC).dropDuplicates([*_DOC, "place"])
     in_doc = Window.partitionBy(*_DOC).orderBy("place")
     rows = (rows.withColumn("stretch", F.col("place") - F.row_number().over(in_doc))
@@ -98,9 +99,12 @@ def later_copies(docs: DataFrame) -> DataFrame:
                     F.transform("lines", lambda x, i: F.when(x["lines_back"].isNotNull(), run(i - x["lines_back"].cast("int") + 1, x["lines_back"].cast("int")))))
     runs = saved(stretches.select(*_DOC, F.explode(F.array_distinct(F.array_compact(runs))).alias("run")).select(*_DOC, "run.*"), "line-runs")
     interval = ["length", "head", "tail"]
-    firsts = runs.groupBy(*interval).agg(F.min(F.struct(*_DOC, "place")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return (runs.join(firsts, interval).where(F.struct(*_DOC, "place") > F.col("first"))
-            .groupBy(*_DOC).agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("removed")))
+    firsts = runs.groupBy(*interval).agg(F.min(F.struct(*_DOC, "place", "numbers")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # A run that repeats at once overlaps its first copy, whose lines stay.
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("version").eqNullSafe(F.col("first.version"))
+    later = F.when(same_text, F.array_except("numbers", "first.numbers")).otherwise(F.col("numbers"))
+    return (runs.join(firsts, interval).where(F.struct(*_DOC, "place") > F.struct("first.doc_id", "first.version", "first.place"))
+            .groupBy(*_DOC).agg(F.array_distinct(F.flatten(F.collect_list(later))).alias("removed")).where(F.size("removed") > 0))
 
 
 @F.pandas_udf(StringType())

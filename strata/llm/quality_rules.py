@@ -6,8 +6,9 @@ labelled good serve as a holdout. For each rule and candidate cutoff the exact
 binomial tail tells whether so few false rejections would be likely if the true
 rate were above the allowed one. Candidates are tested from the most lenient
 on, so testing many of them costs nothing; over strata and rules the error
-level is divided by their number. With probability ``1 - ERROR_LEVEL`` no rule
-rejects more than ``FALSE_REJECTION`` of the good documents of any stratum.
+level is divided by their number, and each rule may use its share of the allowed
+rate. With probability ``1 - ERROR_LEVEL`` all rules together reject at most
+``FALSE_REJECTION`` of the good documents of any stratum.
 Among certified cutoffs the one with the largest surplus of bad over good
 documents rejected is taken, the most lenient of several.
 
@@ -28,7 +29,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-FALSE_REJECTION = 0.02  # by one rule, of the good documents of one stratum
+FALSE_REJECTION = 0.08  # by all rules together, of the good documents of one stratum
 ERROR_LEVEL = 0.05
 
 # What a rule compares with its cutoff: a share between 0 and 1.
@@ -117,7 +118,7 @@ def certified_cutoffs(labelled: DataFrame) -> DataFrame:
               .agg(F.sum("good").alias("n_good"),
                    F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("lost"),
                    F.sum(F.when(rejected, F.col("bad")).otherwise(0)).alias("caught")))
-    allowed = F.lit(FALSE_REJECTION)
+    allowed = F.lit(FALSE_REJECTION / len(RULES))
     n_strata = levels.agg(F.count_distinct("stratum")).scalar()
     tail = F.when(F.col("lost") < F.col("n_good") * allowed, binomial_tail(F.col("lost"), F.col("n_good"), allowed)).otherwise(1.0)
     certified = counts.where(tail <= F.lit(ERROR_LEVEL / len(RULES)) / n_strata)

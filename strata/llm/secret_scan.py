@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strata.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
+MIN_KEY = 20  # characters of a key without a known pattern
 MIN_NOVELTY = 0.8  # compressed bytes added per character
 MIN_RANDOMNESS = 0.92  # the same as a share of what a random string adds
 CONTEXT_CHARS = 1_000  # on either side, to prime the compressor
@@ -33,7 +34,7 @@ CLUE_CHARS = 40  # how far before a candidate a sensitive word may stand
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_KEY},}}")
 _CLUE = re.compile(r"secret|token|passw|pwd|credential|private|auth|bearer|signature|api.?key|access.?key", re.IGNORECASE)
 
 # Names that are common in code and configuration; they prime the compressor.
@@ -80,6 +81,17 @@ def novelty(text: str, start: int, end: int) -> float:
     return _added(data, known) / max(1, len(data))
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, overlapping ones as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int, float]]:
     """Start, place of the kind in ``KINDS``, end and novelty of every secret, in order; ends are exclusive code points."""
     if not text:
@@ -87,13 +99,18 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int, float]]:
     spans = [(m.start(), 0, m.end(), novelty(text, *m.span(2))) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end(), novelty(text, *m.span())) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end(), novelty(text, *m.span())) for m in _HEX.finditer(text)]
-    known = [(start, end) for start, _, end, _ in spans]
+    known, at = _joined([(start, end) for start, _, end, _ in spans]), 0
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-        if mixed and _CLUE.search(text, max(0, start - CLUE_CHARS), start) and not any(a < end and start < b for a, b in known):
+        # In NAME=key, the name is a clue and no part of the key; padding at the end of a key is.
+        start += m[0].rfind("=", 0, max(0, end - start - MIN_KEY)) + 1
+        key = text[start:end]
+        while at < len(known) and known[at][1] <= start:
+            at += 1
+        mixed = re.search("[0-9]", key) and re.search("[A-Za-z]", key)
+        if mixed and _CLUE.search(text, max(0, start - CLUE_CHARS), start) and not (at < len(known) and known[at][0] < end):
             found = novelty(text, start, end)
-            if found >= MIN_NOVELTY or randomness(m[0], found * len(m[0])) >= MIN_RANDOMNESS:
+            if found >= MIN_NOVELTY or randomness(key, found * len(key)) >= MIN_RANDOMNESS:
                 spans.append((start, 3, end, found))
     return sorted(spans)
 

@@ -167,7 +167,10 @@ def scored(docs: DataFrame) -> DataFrame:
     if not label:
         return voted.select("doc_id", "votes", *[F.lit(None).cast("double").alias(c) for c in ("weak_label", "score")], F.lit(None).cast("boolean").alias("good"))
     labels = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
-    chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
+    # The lowest hashes are chosen; twice the share needed is looked at, so that no task sorts many rows.
+    highest = min((1 << 64) - 1, (2 * TRAINING_DOCUMENTS << 64) // sum(counts.values())) - (1 << 63)
+    low = voted.where(F.xxhash64("doc_id") <= F.lit(highest))
+    chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
     sample = rows.join(F.broadcast(chosen), "doc_id").select(features("text").alias("features"), labels[votes("text")].alias("p"))
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
     training = saved(sample.select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001"), "weak-training")
