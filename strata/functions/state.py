@@ -56,8 +56,9 @@ def body_text(body: Column | str = "body") -> Column:
 
 def state_text_columns(text: Column | str) -> list[Column]:
     """The 17 fields as text, split exactly as the original job did."""
-    stripped = F.regexp_replace(col_of(text), r"(^\[)|(\]$)", "")
-    pieces = F.split(stripped, ", ")
+    opened = F.when(F.startswith(col_of(text), F.lit("[")), F.substr(col_of(text), F.lit(2))).otherwise(col_of(text))
+    inner = F.when(F.endswith(opened, F.lit("]")), F.left(opened, F.length(opened) - 1)).otherwise(opened)
+    pieces = F.split(inner, ", ")
     cols = []
     for i, name in enumerate(STATE_FIELDS):
         field = F.regexp_replace(F.get(pieces, i), '"', "")

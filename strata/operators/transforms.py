@@ -26,3 +26,14 @@ def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 def all_as_text(df: DataFrame) -> DataFrame:
     """Cast every column to string: integers as plain digits, text unchanged, null kept."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def join_suffixed(left: DataFrame, right: DataFrame, keys: dict[str, str], suffix: str, null_safe: bool = False) -> DataFrame:
+    """Every pair of rows with equal keys (``keys`` names left and right columns); the right side's columns end in ``suffix``.
+
+    Names that both sides have stay apart that way, also where one table is joined
+    twice. With ``null_safe``, null keys match null keys.
+    """
+    right = right.select(*[F.col(c).alias(f"{c}{suffix}") for c in right.columns])
+    pairs = [(left[a], right[f"{b}{suffix}"]) for a, b in keys.items()]
+    return left.join(right, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs], "inner")

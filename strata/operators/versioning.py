@@ -2,12 +2,12 @@
 
 A versioned table is a few ordinary Parquet datasets under one root folder:
 
-``data/write_id=<id>/``
+``data/strata-write=<id>/``
     The output of one write job, never modified afterwards.
 ``history/``
     One row per version: its number, commit time, operation, schema, the
     data folders that make up the version, properties and row count.
-``changes/write_id=<id>/``
+``changes/strata-write=<id>/``
     The rows a write affected, tagged with ``_change_type``, written only
     while the change feed property is on.
 ``published/``
@@ -37,6 +37,9 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 # Table property that turns the change feed on.
 CHANGE_FEED_PROPERTY = "delta.enableChangeDataFeed"
 
+# Data and change rows of a write lie in a folder of this name; Spark reads it as a column, which no table will have.
+WRITE_FOLDER = "strata-write"
+
 # Property of a published catalog view that names the table it belongs to.
 VIEW_PROPERTY = "strata.root"
 
@@ -94,7 +97,7 @@ def _naive_utc(ts: dt.datetime | None) -> dt.datetime:
 def _partition_text(column: str) -> str:
     """SQL for a partition value as written; the folder name escapes it, and the file's address escapes that name."""
     name = re.escape(column).replace("\\", "\\\\")
-    text = f"regexp_extract(_metadata.file_path, '/write_id=[^/]*/(?:.*/)?{name}=([^/]*)/', 1)"
+    text = f"regexp_extract(_metadata.file_path, '/{WRITE_FOLDER}=[^/]*/(?:.*/)?{name}=([^/]*)/', 1)"
     for _ in range(2):
         text = f"url_decode(replace({text}, '+', '%2B'))"
     return f"nullif({text}, '__HIVE_DEFAULT_PARTITION__')"
@@ -198,7 +201,7 @@ class VersionedTable:
         """Rows of data folders, projected onto ``schema``.
 
         Folders of one table share a ``data/`` parent, which is given as the
-        base path so partition columns below ``write_id=`` are discovered; a
+        base path so partition columns below the folders of writes are discovered; a
         shallow clone adds folders from another root, read on their own and
         combined by name.
         """
@@ -236,7 +239,7 @@ class VersionedTable:
         return f"v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def _write_data(self, df: DataFrame, write_id: str, partition_columns: list) -> str:
-        folder = f"{self.data_dir}/write_id={write_id}"
+        folder = f"{self.data_dir}/{WRITE_FOLDER}={write_id}"
         writer = df.write.mode("overwrite")
         if partition_columns:
             writer = writer.partitionBy(*partition_columns)
@@ -247,7 +250,7 @@ class VersionedTable:
         return self._read_folders([folder], schema).count()
 
     def _write_changes(self, rows: DataFrame, write_id: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.changes_dir}/write_id={write_id}")
+        rows.write.mode("overwrite").parquet(f"{self.changes_dir}/{WRITE_FOLDER}={write_id}")
 
     def create(self, df: DataFrame, *, partition_by: list | None = None,
                properties: dict | None = None, comment: str | None = None,
@@ -397,6 +400,55 @@ class VersionedTable:
                             has_changes=has_changes, row_count=self._count(folder, schema),
                             run_id=run_id, commit_time=commit_time)
 
+    def merge(self, source: DataFrame, on: list[str], *, commit_time=None, run_id: str | None = None) -> Version:
+        """Update the rows whose keys ``source`` has, insert its other rows and keep the rest, as one new version.
+
+        Rows that are equal in the key columns ``on`` count as copies and leave one row,
+        on either side. Matched rows take all values of ``source``, nulls included.
+        """
+        prev = self.latest()
+        if self._seen_run(run_id):
+            return prev
+        number, schema = prev.version + 1, prev.schema
+        names = schema.fieldNames()
+
+        def one_per_key(rows: DataFrame, side: str) -> DataFrame:
+            row = F.min(F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+            return rows.groupBy(*[F.col(c).alias(f"{side}_{c}") for c in on]).agg(row.alias(side))
+
+        old, new = one_per_key(self._read_folders(prev.folders, schema), "old"), one_per_key(source, "new")
+        same = [old[f"old_{c}"].eqNullSafe(new[f"new_{c}"]) for c in on]
+        pairs = old.join(new, same, "full").select("old", "new")
+        write_id = self._new_write_id(number)
+        folder = self._write_data(pairs.select(F.coalesce("new", "old").alias("row")).select("row.*"), write_id, prev.partition_columns)
+        if prev.change_feed_on:
+            def image(side: str, kind: str) -> Column:
+                return F.struct(*[F.col(side)[c].alias(c) for c in names], F.lit(kind).alias("_change_type"))
+            images = F.when(F.col("old").isNull(), F.array(image("new", "insert"))).otherwise(F.array(image("old", "update_preimage"), image("new", "update_postimage")))
+            changed = pairs.where(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).select(F.inline(images))
+            self._write_changes(self._tag_keep(changed, number, commit_time), write_id)
+        return self._commit(prev, operation="MERGE", parameters={"on": json.dumps(on)}, schema=schema,
+                            partition_columns=prev.partition_columns, properties=prev.properties, folders=[folder],
+                            write_id=write_id, has_changes=prev.change_feed_on, row_count=self._count(folder, schema),
+                            run_id=run_id, commit_time=commit_time)
+
+    def restore(self, version: int, *, commit_time=None) -> Version:
+        """Make the rows and columns of an earlier version current again, as a new version that reads its files; nothing is copied.
+
+        With the change feed on, all rows replaced are recorded as deleted and those restored as inserted.
+        """
+        prev, past = self.latest(), self.version(version)
+        number, write_id = prev.version + 1, None
+        if prev.change_feed_on:
+            write_id = self._new_write_id(number)
+            gone = self._read_folders(prev.folders, prev.schema).withColumn("_change_type", F.lit("delete"))
+            back = self._read_folders(past.folders, past.schema).withColumn("_change_type", F.lit("insert"))
+            self._write_changes(self._tag_keep(gone.unionByName(back, allowMissingColumns=True), number, commit_time), write_id)
+        return self._commit(prev, operation="RESTORE", parameters={"version": version}, schema=past.schema,
+                            partition_columns=past.partition_columns, properties=prev.properties, folders=past.folders,
+                            write_id=write_id, has_changes=prev.change_feed_on, row_count=past.row_count, run_id=None,
+                            commit_time=commit_time)
+
     # ------------------------------------------------------- change feed
 
     def changes(self, start: int, end: int | None = None) -> DataFrame:
@@ -416,7 +468,7 @@ class VersionedTable:
             StructField("_change_type", _parse_datatype_string("string")),
             StructField("_commit_version", _parse_datatype_string("bigint")),
             StructField("_commit_timestamp", _parse_datatype_string("timestamp"))])
-        folders = [f"{self.changes_dir}/write_id={v.write_id}" for v in rows
+        folders = [f"{self.changes_dir}/{WRITE_FOLDER}={v.write_id}" for v in rows
                    if start <= v.version <= end and v.has_changes]
         return self._read_folders(folders, change_schema)
 
@@ -473,10 +525,10 @@ class VersionedTable:
                             lambda p: F.struct(F.lit("remove").alias("action"), p.alias("folder"))))))
         all_folders = [r.folder for r in changes.select("folder").distinct().collect()]
         files = self._files(all_folders).select(
-            F.regexp_extract("path", r"^(.*/write_id=[^/]+)", 1).alias("folder_uri"),
+            F.regexp_extract("path", rf"^(.*/{WRITE_FOLDER}=[^/]+)", 1).alias("folder_uri"),
             "path", "length")
-        keyed = changes.withColumn("folder_key", F.regexp_extract("folder", r"(write_id=[^/]+)$", 1))
-        files = files.withColumn("folder_key", F.regexp_extract("folder_uri", r"(write_id=[^/]+)$", 1))
+        keyed = changes.withColumn("folder_key", F.regexp_extract("folder", rf"({WRITE_FOLDER}=[^/]+)$", 1))
+        files = files.withColumn("folder_key", F.regexp_extract("folder_uri", rf"({WRITE_FOLDER}=[^/]+)$", 1))
         return (keyed.join(files, "folder_key", "left")
                 .select("version", "operation", "action", "folder", "path", "length")
                 .orderBy("version", "action", "path"))

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.transforms import join_suffixed
 from strata.operators.versioning import CHANGE_FEED_PROPERTY, VersionedTable
 from strata.operators.views import (create_group_filter_view, create_masked_view,
                                     create_row_filter_view, group_membership, read_as)
@@ -159,6 +160,47 @@ def employees_shallow_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     return clone.read()
 
 
+def employees_restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after version 3 was made current again."""
+    table = _scenario(spark, data_dir)
+    table.restore(3, commit_time=commit_time(7))
+    return table.read()
+
+
+def refreshed_clone(table: VersionedTable, name: str, timestamp: dt.datetime) -> VersionedTable:
+    """Give the catalog name ``name`` to a new, independent copy of the table as of a time; an earlier copy loses it."""
+    clone = table.deep_clone(fresh_folder(table.spark, "employees_clone"), timestamp=timestamp)
+    table.spark.sql(f"DROP VIEW IF EXISTS {name}")
+    clone.publish(name)
+    return clone
+
+
+def employees_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second copy of the employees table, read by the name that the first one had."""
+    table = _scenario(spark, data_dir)
+    database = f"hr_{run_token()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{table.root}/{database}.db'")
+    for hours in (2.5, 5.5):
+        refreshed_clone(table, f"{database}.employees_clone", SCENARIO_START + dt.timedelta(hours=hours))
+    return spark.table(f"{database}.employees_clone")
+
+
+def merged_export(spark: SparkSession, employees: DataFrame, export: DataFrame) -> VersionedTable:
+    """Create the employees table, then merge an export into it by employee number."""
+    table = VersionedTable(spark, fresh_folder(spark, "employees"))
+    table.create(employees)
+    table.merge(export, ["employee_id"])
+    return table
+
+
+def employee_peer_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee row with the headcount of its department and region; missing ones count as a group of their own."""
+    employees = read_table(spark, data_dir, "company_employees").select("employee_id", "employee_name", "department", "region")
+    peers = employees.groupBy("department", "region").agg(F.count_distinct("employee_id").alias("headcount"))
+    joined = join_suffixed(employees, peers, {"department": "department", "region": "region"}, "_of_peers", null_safe=True)
+    return joined.select(*employees.columns, F.col("headcount_of_peers").alias("headcount"))
+
+
 def employees_limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any nine rows of the export: the sample the table is first built from."""
     return read_table(spark, data_dir, "company_employees").limit(9)
@@ -278,3 +320,9 @@ FILTER_BY_GROUP_SQL = f"""
 SELECT r.reader, e.* FROM {_READERS}, ({EMPLOYEES_V6_SQL}) e
 WHERE {_IS_ADMIN} OR e.employee_title = 'unknown'
 """
+
+EMPLOYEE_PEER_HEADCOUNT_SQL = """
+WITH p AS (SELECT department, region, count(DISTINCT employee_id) AS headcount FROM company_employees GROUP BY ALL)
+SELECT e.employee_id, e.employee_name, e.department, e.region, p.headcount FROM company_employees e
+JOIN p ON e.department IS NOT DISTINCT FROM p.department AND e.region IS NOT DISTINCT FROM p.region
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.transforms import drop_columns, fill_missing, upper_columns
+from strata.operators.transforms import drop_columns, fill_missing, join_suffixed, upper_columns
 from strata.plans.tiers import Tiers
 from strata.sources.files import land_raw, table_location
 from strata.sources.tables import read_table, table_path
@@ -199,6 +199,40 @@ def bronze_to_gold(spark: SparkSession, data_dir: str, tiers: Tiers) -> DataFram
     return spark.table(gold).select(*gold_columns(list(FLIGHT_SCHEMA), list(AIRPORT_SCHEMA)))
 
 
+# ------------------------------------------------------- silver by day
+
+def daily_silver(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights with their origin airport's name and ``flight_day``, the month and day of departure."""
+    names = upper_columns(airports, ["ident"]).select(F.col("ident").alias("_ident"), F.col("name").alias("origin_name"))
+    flights = upper_columns(flights, ["origin", "destination"])
+    return (flights.join(names, F.col("origin") == F.col("_ident")).drop("_ident")
+            .withColumn("flight_day", F.substring("date", 1, 4)))
+
+
+def write_daily_silver(silver: DataFrame, table: str) -> None:
+    """Save the silver table partitioned by ``flight_day``, replacing earlier content."""
+    silver.hint("rebalance", "flight_day").write.mode("overwrite").format("parquet").partitionBy("flight_day").saveAsTable(table)
+
+
+def reload_days(spark: SparkSession, correction: DataFrame, table: str, days: list[str]) -> None:
+    """Replace all rows of ``days`` by those of ``correction``; files of other days stay as they are.
+
+    A day for which the correction has no row ends up empty. Loading the same
+    correction again changes nothing.
+    """
+    rows = correction.where(F.col("flight_day").isin(days)).select(*spark.table(table).columns)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.hint("rebalance", "flight_day").write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    present = {r.flight_day for r in rows.select("flight_day").distinct().collect()}  # at most one per day
+    for day in sorted(set(days) - present):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (flight_day = '{day}')")
+
+
 # --------------------------------------------- queries over an input folder
 # Each takes the session and the folder holding the input tables, runs its
 # job in fresh tier databases and returns the result read back.
@@ -254,6 +288,23 @@ def airports_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(airports, FILLED_COLUMNS)
 
 
+def flights_with_both_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with all columns of its origin's and its destination's airport."""
+    flights = upper_columns(read_table(spark, data_dir, "departure_delays"), ["origin", "destination"])
+    airports = upper_columns(read_table(spark, data_dir, "airports"), ["ident"])
+    both = join_suffixed(flights, airports, {"origin": "ident"}, "_origin")
+    return join_suffixed(both, airports, {"destination": "ident"}, "_destination")
+
+
+def corrected_silver(spark: SparkSession, flights: DataFrame, correction: DataFrame, airports: DataFrame, days: list[str]) -> DataFrame:
+    """Load all flights into a silver table by day, then twice a correction that covers ``days``; returns the table."""
+    table = f"{_tiers(spark).silver}.flights_by_day"
+    write_daily_silver(daily_silver(flights, airports), table)
+    for _ in range(2):
+        reload_days(spark, daily_silver(correction, airports), table, days)
+    return spark.table(table)
+
+
 def gold_external_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, external = build_gold(spark, data_dir, _tiers(spark))
     managed = spark.table(gold).agg(F.count(F.lit(1)).alias("managed_rows"))
@@ -386,3 +437,12 @@ SELECT origin, destination, count(*) AS flights, count(delay) AS reported, avg(d
        max(delay) AS max_delay, count(CASE WHEN delay >= {DELAYED_MINUTES} THEN 1 END) AS delayed
 FROM ({SILVER_FLIGHTS_SQL}) s GROUP BY origin, destination
 """
+
+_AIRPORT_COLUMNS = list(AIRPORT_SCHEMA)
+
+FLIGHTS_WITH_BOTH_AIRPORTS_SQL = f"""
+SELECT f.date, f.delay, f.distance, upper(f.origin) AS origin, upper(f.destination) AS destination,
+       {", ".join(f"{'upper(o.ident)' if c == 'ident' else 'o.' + c} AS {c}_origin" for c in _AIRPORT_COLUMNS)},
+       {", ".join(f"{'upper(d.ident)' if c == 'ident' else 'd.' + c} AS {c}_destination" for c in _AIRPORT_COLUMNS)}
+FROM departure_delays f JOIN airports o ON upper(f.origin) = upper(o.ident) JOIN airports d ON upper(f.destination) = upper(d.ident)
+"""

@@ -17,6 +17,7 @@ from strata.plans.traffic import (DEFAULT_AS_OF, ENVELOPE_KEEP, POSITION_FIELDS,
                                   append_snapshot)
 from strata.functions.times import utc_timestamp
 from strata.session import fresh_folder
+from strata.streaming.hourly_traffic import read_hourly_traffic, start_hourly_traffic
 from strata.streaming.ingest import (daily_views, live_counts, message_stream,
                                      read_sink, read_sink_files, run_ingest, start_batch_history,
                                      start_ingest)
@@ -88,6 +89,16 @@ def latest_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def hourly_traffic_by_country(spark: SparkSession, data_dir: str, pattern: str = MESSAGES_FILE,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Count all messages as a stream, then start it again on its checkpoint, which finds nothing new."""
+    folder = fresh_folder(spark, "hourly_traffic")
+    for _ in range(2):
+        query = start_hourly_traffic(message_stream(spark, data_dir, pattern, files_per_batch), folder)
+        query.awaitTermination()
+    return read_hourly_traffic(spark, folder)
+
+
 def parse_bronze_stream(spark: SparkSession, bronze_sink: str, silver_sink: str) -> None:
     """Stream the bronze sink into the parsed silver table (typed fields, envelope kept)."""
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_sink)

@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["departure_delays", "airports", "state_messages", "api_responses",
-          "company_employees", "group_members"]
+          "company_employees", "group_members", "aircraft_registry"]
 
 
 def data_root() -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators.versioning import VersionedTable, VersionError
+from strata.operators.versioning import CHANGE_FEED_PROPERTY, VersionedTable, VersionError
 from strata.session import fresh_folder
 from strata.sources.files import file_inventory
 
@@ -77,3 +77,37 @@ def test_inventory_lists_every_matching_file_below_a_folder(spark):
     assert sorted(r.path.split("/")[-2] for r in found) == ["part=0", "part=1", "part=2"]
     assert all(r.length > 0 and r.modificationTime for r in found)
     assert file_inventory(spark, folder, "*.csv").count() == 0
+
+
+def test_a_column_named_write_id_keeps_its_values(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/own")
+    table.create(spark.createDataFrame([(1, "mine")], "id int, write_id string"))
+    table.set_properties({CHANGE_FEED_PROPERTY: "true"})
+    table.append(spark.createDataFrame([(2, "yours")], "id int, write_id string"))
+    assert {tuple(r) for r in table.read().collect()} == {(1, "mine"), (2, "yours")}
+    assert [r.write_id for r in table.changes(2).collect()] == ["yours"]
+
+
+def test_merge_is_one_version_and_can_be_repeated(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/merged")
+    table.create(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "id int, v string"), properties={CHANGE_FEED_PROPERTY: "true"})
+    export = spark.createDataFrame([("B", 2), ("B", 2), (None, 1), ("new", 4)], "v string, id int")
+    for version in (1, 2):
+        table.merge(export, ["id"])
+        assert sorted(tuple(r) for r in table.read().collect()) == [(1, None), (2, "B"), (3, None), (4, "new")]
+        assert table.latest().version == version and table.latest().row_count == 4
+    feed = {(r.id, r.v, r._change_type) for r in table.changes(1, 1).collect()}
+    assert feed == {(1, "a", "update_preimage"), (1, None, "update_postimage"), (2, "b", "update_preimage"), (2, "B", "update_postimage"), (4, "new", "insert")}
+    assert table.changes(2, 2).count() == 0 and table.read(0).count() == 4
+
+
+def test_restore_reads_the_old_files(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/restored")
+    table.create(spark.createDataFrame([(1,), (2,)], "id int"))
+    table.delete("id = 1")
+    table.restore(0)
+    assert table.latest().version == 2 and table.latest().folders == table.version(0).folders
+    assert sorted(r.id for r in table.read().collect()) == [1, 2] and table.read(1).count() == 1
+    with pytest.raises(VersionError):
+        table.restore(9)
+    assert table.latest().version == 2
