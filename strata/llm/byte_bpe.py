@@ -38,7 +38,7 @@ _SPACE = "\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+|["
           + _SPACE + "]+(?![^" + _SPACE + "])|[" + _SPACE + "]+")
 
-COMMON_CHUNKS = 1 << 20
+COMMON_CHUNKS = 1 << 21
 COMMON_BYTES = 128
 LONG_PIECE = 64  # parts from which all pairs of the lowest rank merge in one step where that is safe
 TOKEN_BUCKETS = 1 << 15
@@ -168,41 +168,28 @@ def common_chunks(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, numbers, keys in distinct_chunks(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(np.bincount(numbers, minlength=len(keys)))], ["key", "n"])
+                yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(np.bincount(numbers, minlength=len(keys)))], ["key", "n"])
 
     counts = docs.select("text").mapInArrow(count, "key string, n long").where(F.octet_length("key") <= COMMON_BYTES).groupBy("key").agg(F.sum("n").alias("n"))
     return most_frequent(saved(counts.where("n > 1"), "chunk-counts"), COMMON_CHUNKS).select("key")
 
 
-_KNOWN: dict[str, dict[str, bytes]] = {}  # the table that this worker process has loaded last
-
-
-def _known(name: str, table: pa.Table) -> dict[str, bytes]:
-    """Raw 32-bit ids by chunk key."""
-    if name not in _KNOWN:
-        ids = table["ids"].combine_chunks()
-        data, edges = ids.values.to_numpy().tobytes(), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
-        _KNOWN.clear()
-        _KNOWN[name] = {key: data[start:end] for key, start, end in zip(table["key"].to_pylist(), edges, edges[1:])}
-    return _KNOWN[name]
-
-
 SEGMENTS = ArrayType(StructType([StructField("ids", ArrayType(IntegerType())), StructField("rest", StringType())]))
 
 
-def segments(starts: np.ndarray, numbers: np.ndarray, keys: list[str], known: dict[str, bytes]) -> pa.ListArray:
+def segments(starts: np.ndarray, numbers: np.ndarray, keys: pa.Array, known: pa.Table) -> pa.ListArray:
     """Each text as a list of segments: ids of known chunks, then a chunk that is not known (null at the text's end)."""
-    values = list(map(known.get, keys))
-    joined = pa.array([v or b"" for v in values], pa.large_binary()).take(pa.array(numbers))
-    edges = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, 8 * joined.offset) // 4
-    ids = np.frombuffer(joined.buffers()[2], np.int32, edges[-1]) if edges[-1] else np.empty(0, np.int32)
-    rare = np.flatnonzero(np.array([v is None for v in values])[numbers])
+    place = pc.index_in(keys, known["key"])
+    joined = known["ids"].take(place.take(pa.array(numbers))).combine_chunks()
+    edges = np.concatenate([[0], np.cumsum(pc.list_value_length(joined).fill_null(0).to_numpy())])
+    ids = joined.flatten()
+    rare = np.flatnonzero(pc.is_null(place).to_numpy(zero_copy_only=False)[numbers])
     # A segment ends behind each unknown chunk, and where the text ends.
     ends = np.concatenate([rare + 1, starts[1:]])
     order = np.argsort(ends, kind="stable")
-    texts = pa.array([chunk_of(key) if value is None else None for key, value in zip(keys, values)], pa.string())
-    rest = texts.take(pa.array(np.concatenate([numbers[rare], np.zeros(len(starts) - 1, numbers.dtype)])[order], mask=(order >= len(rare))))
-    parts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], edges[ends[order]]]).astype(np.int32)), pa.array(ids))
+    texts = pa.array([*map(chunk_of, keys.take(pa.array(numbers[rare])).to_pylist()), *[None] * (len(starts) - 1)], pa.string())
+    rest = texts.take(pa.array(order))
+    parts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], edges[ends[order]]]).astype(np.int32)), ids)
     last = np.flatnonzero(order >= len(rare)) + 1
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], last]).astype(np.int32)), pa.StructArray.from_arrays([parts, rest], ["ids", "rest"]))
 
@@ -218,10 +205,11 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     key = F.col("key")
     chunk = F.when(key.startswith("\0"), F.expr("substring(key, 2)")).when(key.startswith("\n"), key).otherwise(F.concat(F.lit(" "), key))
     table = saved(common_chunks(docs).repartition("key").select("key", vocabulary.encoded_text(chunk).alias("ids")), "common-chunks").toArrow()
-    sent, name, place = spark.sparkContext.broadcast(table), run_token(), docs.columns.index("text")
+    table = table.set_column(0, "key", table["key"].cast(pa.large_string())).combine_chunks()
+    sent, place = spark.sparkContext.broadcast(table), docs.columns.index("text")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(name, sent.value)
+        known = sent.value
         for batch in batches:
             at = 0
             for starts, numbers, keys in distinct_chunks(pc.struct_field(batch["doc"], [place])):

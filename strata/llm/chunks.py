@@ -13,14 +13,13 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 1_200_000  # distinct chunks that a worker remembers
+KEPT_CHUNKS = 2_000_000  # distinct chunks that a worker remembers
 TOGETHER = 1 << 23  # bytes of text whose chunks are looked up together
 
 _SPACES = "\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
@@ -49,41 +48,45 @@ def chunk_of(key: str) -> str:
     return key if key[:1] == "\n" else " " + key
 
 
-def distinct_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+def distinct_chunks(texts: pa.Array, together: int = TOGETHER) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """For successive slices of the texts: where each text's chunks start (and the last ends), the chunks' numbers, and the key of each number."""
     texts = texts.fill_null("").cast(pa.large_string())
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOGETHER, side="right")))
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + together, side="right")))
         keys = chunk_keys(texts.slice(at, end - at))
         distinct = keys.flatten().dictionary_encode()
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(keys).to_numpy())])
-        yield starts, distinct.indices.to_numpy(), distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        yield starts, distinct.indices.to_numpy(), distinct.dictionary
         at = end
 
 
 class ChunkMemory:
-    """What a function gives for chunks, worked out for many new chunks at a time."""
+    """The bytes that a function gives for each chunk, worked out for many new chunks at a time.
 
-    def __init__(self, work_out: Callable[[list[str]], list[Any]], kept: int = KEPT_CHUNKS) -> None:
+    Keys and values stay in Arrow arrays, which take a fraction of the memory of Python objects.
+    """
+
+    def __init__(self, work_out: Callable[[list[str]], list[bytes]], kept: int = KEPT_CHUNKS) -> None:
         self.work_out, self.kept = work_out, kept
-        self.seen: dict[str, Any] = {}
-
-    def _values(self, keys: list[str]) -> list[Any]:
-        found = list(map(self.seen.get, keys))
-        if None in found:
-            new = [key for key, value in zip(keys, found) if value is None]
-            if len(self.seen) + len(new) > self.kept:
-                self.seen.clear()
-                new = keys
-            self.seen.update(zip(new, self.work_out(list(map(chunk_of, new)))))
-            found = list(map(self.seen.__getitem__, keys))
-        return found
-
-    def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[Any]]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.values = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _values(self, keys: pa.Array) -> pa.Array:
+        if len(self.keys) > self.kept:
+            self._forget()
+        new = keys.filter(pc.is_null(pc.index_in(keys, self.keys)))
+        if len(new):
+            values = self.work_out(list(map(chunk_of, new.to_pylist())))
+            self.keys, self.values = pa.concat_arrays([self.keys, new]), pa.concat_arrays([self.values, pa.array(values, pa.large_binary())])
+        return self.values.take(pc.index_in(keys, self.keys))
+
+    def of(self, texts: pa.Array, together: int = TOGETHER) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Like ``distinct_chunks``, with the value of each number instead of its key."""
-        for starts, numbers, keys in distinct_chunks(texts):
+        for starts, numbers, keys in distinct_chunks(texts, together):
             yield starts, numbers, self._values(keys)
 
 
@@ -104,7 +107,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned numbers of ``width`` bytes; a null text counts as empty."""
         for starts, numbers, values in self.memory.of(texts):
-            joined = pa.array(values, pa.large_binary()).take(pa.array(numbers))
+            joined = values.take(pa.array(numbers))
             edges = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, 8 * joined.offset)[starts] // self.width
             ids = np.frombuffer(joined.buffers()[2], f"<u{self.width}") if edges[-1] else np.empty(0, f"<u{self.width}")
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):

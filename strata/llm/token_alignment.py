@@ -36,7 +36,7 @@ BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 COMMON_PAIRS = 1 << 21  # pairs of ids whose counts are sent to every task
-KEPT_CHUNKS = 1_000_000
+TOGETHER = 1 << 22  # bytes of text aligned together
 
 _BROKEN = np.array([0xFFFFFFFF], "<u4").tobytes()  # a chunk that a tokenizer does not give back unchanged
 
@@ -75,7 +75,7 @@ class TokenPairs:
             [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
         )
         self.lengths = [np.array(list(map(len, x))) for x in self.bytes]
-        self.memory = ChunkMemory(self._encoded, KEPT_CHUNKS)
+        self.memory = ChunkMemory(self._encoded)
 
     def _encoded(self, chunks: list[str]) -> list[bytes]:
         """For each chunk, the number of ids of the first tokenizer, these ids and those of the second."""
@@ -92,7 +92,7 @@ class TokenPairs:
 
     def aligned(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Alignment]]:
         """For slices of the texts, each led by a space: where each text's chunks start, their numbers, and the chunks' alignment."""
-        for starts, numbers, values in self.memory.of(pc.binary_join_element_wise(pa.scalar(" "), texts.fill_null(""), pa.scalar(""))):
+        for starts, numbers, values in self.memory.of(pc.binary_join_element_wise(pa.scalar(" "), texts.fill_null(""), pa.scalar("")), TOGETHER):
             yield starts, numbers, Alignment(values, self.lengths)
 
 
@@ -106,9 +106,9 @@ def _byte_letters() -> list[int]:
 class Alignment:
     """Groups of linked tokens in each of many chunks."""
 
-    def __init__(self, values: list[bytes], lengths: list[np.ndarray]) -> None:
-        data = np.frombuffer(b"".join(values), "<u4").astype(np.int64)
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    def __init__(self, values: pa.Array, lengths: list[np.ndarray]) -> None:
+        data = np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), "<u4").astype(np.int64)
+        sizes = pc.binary_length(values).to_numpy() // 4
         heads = np.cumsum(sizes) - sizes
         self.broken = data[heads] == 0xFFFFFFFF
         n_a = np.where(self.broken, 0, data[heads])
