@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 2_000_000  # distinct chunks that a worker remembers
-TOGETHER = 1 << 23  # bytes of text whose chunks are looked up together
+KEPT_CHUNKS = 1_500_000  # distinct chunks that a worker remembers
+NEW_TOGETHER = 10_000  # new chunks encoded at a time; what tokenizers return is large
+TOGETHER = 1 << 24  # bytes of text whose chunks are looked up together
 
 _SPACES = "\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 # White space beside a space or line break, where a run of white space may be one token; NUL, which marks keys.
@@ -78,11 +79,15 @@ class ChunkMemory:
     def _values(self, keys: pa.Array) -> pa.Array:
         if len(self.keys) > self.kept:
             self._forget()
-        new = keys.filter(pc.is_null(pc.index_in(keys, self.keys)))
+        place = pc.index_in(keys, self.keys)
+        unknown = pc.is_null(place)
+        new = keys.filter(unknown)
         if len(new):
-            values = self.work_out(list(map(chunk_of, new.to_pylist())))
+            place = pc.replace_with_mask(place, unknown, pa.array(np.arange(len(self.keys), len(self.keys) + len(new)), place.type))
+            parts = (new.slice(at, NEW_TOGETHER).to_pylist() for at in range(0, len(new), NEW_TOGETHER))
+            values = [value for part in parts for value in self.work_out(list(map(chunk_of, part)))]
             self.keys, self.values = pa.concat_arrays([self.keys, new]), pa.concat_arrays([self.values, pa.array(values, pa.large_binary())])
-        return self.values.take(pc.index_in(keys, self.keys))
+        return self.values.take(place)
 
     def of(self, texts: pa.Array, together: int = TOGETHER) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Like ``distinct_chunks``, with the value of each number instead of its key."""
