@@ -6,7 +6,7 @@ A versioned table is a few ordinary Parquet datasets under one root folder:
     The output of one write job, never modified afterwards.
 ``history/``
     One row per version: its number, commit time, operation, schema, the
-    data folders that make up the version, properties and row count.
+    data folders it added and removed, properties and row count.
 ``changes/strata-write=<id>/``
     The rows a write affected, tagged with ``_change_type``, written only
     while the change feed property is on.
@@ -17,7 +17,9 @@ Data and change rows are written first and the history row last. Readers
 follow history, so the output of a failed job is never seen, and a retried
 job that passes the same ``run_id`` becomes a no-op. An update or delete
 writes the new version as one job and its change rows as another; these come
-from the operation's own predicate, so expressions must be deterministic. Every operation reads the history anew, so several handles may
+from the operation's own predicate, so expressions must be deterministic. In a
+partitioned table both leave the folders of partitions without a matching row
+as they are. Every operation reads the history anew, so several handles may
 write in turn; two writes at the same moment are not supported.
 """
 
@@ -27,10 +29,11 @@ import datetime as dt
 import json
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -45,11 +48,14 @@ VIEW_PROPERTY = "strata.root"
 
 CHANGE_COLUMNS = ["_change_type", "_commit_version", "_commit_timestamp"]
 
+# Size that compaction aims at for a data file.
+FILE_BYTES = 256 << 20
+
 HISTORY_SCHEMA = (
     "version bigint, timestamp timestamp, operation string, "
     "parameters map<string,string>, schema_json string, "
     "partition_columns array<string>, properties map<string,string>, "
-    "folders array<string>, write_id string, has_changes boolean, "
+    "added array<string>, removed array<string>, write_id string, has_changes boolean, "
     "row_count bigint, run_id string"
 )
 
@@ -67,11 +73,18 @@ class Version:
     schema: StructType
     partition_columns: list
     properties: dict
-    folders: list
+    added: list
+    removed: list
     write_id: str | None
     has_changes: bool
     row_count: int
     run_id: str | None
+    table: VersionedTable = field(repr=False, compare=False)
+
+    @cached_property
+    def folders(self) -> list:
+        """The data folders that make up the version."""
+        return self.table._folders_at(self.version)
 
     @property
     def change_feed_on(self) -> bool:
@@ -94,6 +107,21 @@ def _naive_utc(ts: dt.datetime | None) -> dt.datetime:
     return ts
 
 
+def _below_write(folder: str) -> str:
+    """A data folder's path from the folder of its write on, which no other folder shares."""
+    return folder[folder.rindex(f"/{WRITE_FOLDER}=") + 1:]
+
+
+def _innermost(path: Column | str) -> Column:
+    """The folder of a data file, from the folder of its write on."""
+    return F.regexp_extract(path, f".*/({WRITE_FOLDER}=.*)/[^/]*$", 1)
+
+
+def _innermost_of_row() -> Column:
+    """The innermost folder of the file that a row comes from, whose address is escaped."""
+    return _innermost(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
 def _partition_text(column: str) -> str:
     """SQL for a partition value as written; the folder name escapes it, and the file's address escapes that name."""
     name = re.escape(column).replace("\\", "\\\\")
@@ -116,73 +144,81 @@ class VersionedTable:
 
     # ------------------------------------------------------------ history
 
-    def _history_rows(self) -> list[Version]:
-        """All committed versions as stored now, oldest first. History is metadata: one row per version."""
+    def _stored(self, folder: str, schema: str) -> DataFrame:
+        """Rows of a metadata folder; none where it does not exist yet."""
         try:
-            rows = (self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-                    .orderBy("version").collect())
-        except AnalysisException:
-            rows = []
-        out = []
-        for r in rows:
-            out.append(Version(
-                version=r.version, timestamp=_naive_utc(r.timestamp.astimezone(dt.timezone.utc)), operation=r.operation,
-                parameters=dict(r.parameters or {}),
-                schema=StructType.fromJson(json.loads(r.schema_json)),
-                partition_columns=list(r.partition_columns or []),
-                properties=dict(r.properties or {}), folders=list(r.folders or []),
-                write_id=r.write_id, has_changes=bool(r.has_changes),
-                row_count=r.row_count, run_id=r.run_id))
-        return out
+            return self.spark.read.schema(schema).parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def _fresh_latest(self) -> Version | None:
-        """The latest version, or None for a table that does not exist yet."""
-        rows = self._history_rows()
-        return rows[-1] if rows else None
+    def _versions(self, where: Column | None = None, newest: int | None = None) -> list[Version]:
+        """Committed versions as stored now, newest first; history is metadata with one row per version."""
+        rows = self._stored(self.history_dir, HISTORY_SCHEMA)
+        rows = (rows if where is None else rows.where(where)).orderBy(F.col("version").desc())
+        return [Version(
+            version=r.version, timestamp=_naive_utc(r.timestamp.astimezone(dt.timezone.utc)), operation=r.operation,
+            parameters=dict(r.parameters or {}), schema=StructType.fromJson(json.loads(r.schema_json)),
+            partition_columns=list(r.partition_columns or []), properties=dict(r.properties or {}),
+            added=list(r.added), removed=list(r.removed), write_id=r.write_id, has_changes=bool(r.has_changes),
+            row_count=r.row_count, run_id=r.run_id, table=self)
+            for r in (rows if newest is None else rows.limit(newest)).collect()]
+
+    def _newest(self, where: Column | None = None) -> Version | None:
+        found = self._versions(where, 1)
+        return found[0] if found else None
+
+    def _folders_at(self, number: int) -> list[str]:
+        """Data folders added up to a version and not removed since."""
+        steps = self._stored(self.history_dir, HISTORY_SCHEMA).where(F.col("version") <= number)
+        moves = [steps.select("version", F.explode(c).alias("folder"), F.lit(c == "added").alias("present")) for c in ("added", "removed")]
+        present = moves[0].union(moves[1]).groupBy("folder").agg(F.max_by("present", "version").alias("present"))
+        return sorted(r.folder for r in present.where("present").collect())
 
     def _seen_run(self, run_id: str | None) -> bool:
-        return run_id is not None and any(v.run_id == run_id for v in self._history_rows())
+        return run_id is not None and self._newest(F.col("run_id") == run_id) is not None
 
     def exists(self) -> bool:
-        return bool(self._history_rows())
+        return self._newest() is not None
 
     def latest(self) -> Version:
-        rows = self._history_rows()
-        if not rows:
+        found = self._newest()
+        if found is None:
             raise VersionError(f"no versioned table at {self.root}")
-        return rows[-1]
+        return found
 
     def version(self, number: int) -> Version:
-        for v in self._history_rows():
-            if v.version == number:
-                return v
-        raise VersionError(f"version {number} does not exist in {self.root}")
+        found = self._newest(F.col("version") == number)
+        if found is None:
+            raise VersionError(f"version {number} does not exist in {self.root}")
+        return found
 
     def version_at(self, ts: dt.datetime) -> Version:
         """The newest version committed at or before ``ts``."""
         ts = _naive_utc(ts)
-        found = [v for v in self._history_rows() if v.timestamp <= ts]
-        if not found:
+        found = self._newest(F.col("timestamp") <= F.lit(ts.replace(tzinfo=dt.timezone.utc)))
+        if found is None:
             raise VersionError(f"no version of {self.root} was committed at or before {ts}")
-        return found[-1]
+        return found
 
     def _commit(self, prev: Version | None, *, operation: str, parameters: dict,
                 schema: StructType, partition_columns: list, properties: dict,
-                folders: list, write_id: str | None, has_changes: bool,
+                added: list, removed: list, write_id: str | None, has_changes: bool,
                 row_count: int, run_id: str | None, commit_time) -> Version:
         number = 0 if prev is None else prev.version + 1
         ts = _naive_utc(commit_time)
         row = (number, ts.replace(tzinfo=dt.timezone.utc), operation, {k: str(v) for k, v in parameters.items()},
                schema.json(), partition_columns, {k: str(v) for k, v in properties.items()},
-               folders, write_id, has_changes, row_count, run_id)
+               added, removed, write_id, has_changes, row_count, run_id)
         (self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.history_dir))
         committed = Version(version=number, timestamp=ts, operation=operation,
                             parameters={k: str(v) for k, v in parameters.items()}, schema=schema,
                             partition_columns=list(partition_columns),
                             properties={k: str(v) for k, v in properties.items()},
-                            folders=list(folders), write_id=write_id, has_changes=has_changes,
-                            row_count=row_count, run_id=run_id)
+                            added=list(added), removed=list(removed), write_id=write_id, has_changes=has_changes,
+                            row_count=row_count, run_id=run_id, table=self)
         for name in self._published():
             if self._owns_view(name):
                 self._point_view(name, committed)
@@ -192,13 +228,13 @@ class VersionedTable:
         """One row per version, newest first."""
         return (self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
                 .select("version", "timestamp", "operation", "parameters",
-                        "partition_columns", "properties", "folders", "row_count", "run_id")
+                        "partition_columns", "properties", "added", "removed", "row_count", "run_id")
                 .orderBy(F.col("version").desc()))
 
     # -------------------------------------------------------------- reads
 
-    def _read_folders(self, folders: list, schema: StructType) -> DataFrame:
-        """Rows of data folders, projected onto ``schema``.
+    def _read_folders(self, folders: list, schema: StructType, *more: Column) -> DataFrame:
+        """Rows of data folders, projected onto ``schema`` and ``more`` columns.
 
         Folders of one table share a ``data/`` parent, which is given as the
         base path so partition columns below the folders of writes are discovered; a
@@ -209,11 +245,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         by_parent: dict[str, list[str]] = {}
         for folder in folders:
-            by_parent.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+            by_parent.setdefault(folder.removesuffix(f"/{_below_write(folder)}"), []).append(folder)
         frames = []
         for parent, group in by_parent.items():
             df = (self.spark.read.schema(schema).option("basePath", parent)
-                  .parquet(*group).select(*schema.fieldNames()))
+                  .parquet(*group).select(*schema.fieldNames(), *more))
             frames.append(df)
         out = frames[0]
         for df in frames[1:]:
@@ -257,7 +293,7 @@ class VersionedTable:
                commit_time=None, operation: str = "CREATE TABLE AS SELECT",
                run_id: str | None = None) -> Version:
         """Write ``df`` as a new version: version 0, or a replacement of every row that keeps the table's properties."""
-        prev = self._fresh_latest()
+        prev = self._newest()
         if prev is not None and self._seen_run(run_id):
             return prev
         number = 0 if prev is None else prev.version + 1
@@ -269,16 +305,19 @@ class VersionedTable:
             props["comment"] = comment
         return self._commit(prev, operation=operation, parameters={"partitionBy": json.dumps(parts)},
                             schema=df.schema, partition_columns=parts, properties=props,
-                            folders=[folder], write_id=write_id, has_changes=False,
+                            added=[folder], removed=prev.folders if prev else [], write_id=write_id, has_changes=False,
                             row_count=self._count(folder, df.schema), run_id=run_id,
                             commit_time=commit_time)
 
     def append(self, df: DataFrame, *, run_id: str | None = None, commit_time=None,
-               operation: str = "WRITE") -> Version:
-        """Add rows as a new version. A ``run_id`` already in history makes this a no-op."""
-        prev = self._fresh_latest()
+               operation: str = "WRITE", partition_by: list | None = None) -> Version:
+        """Add rows as a new version. A ``run_id`` already in history makes this a no-op.
+
+        ``partition_by`` counts for the first rows of a new table.
+        """
+        prev = self._newest()
         if prev is None:
-            return self.create(df, commit_time=commit_time, operation=operation, run_id=run_id)
+            return self.create(df, partition_by=partition_by, commit_time=commit_time, operation=operation, run_id=run_id)
         if self._seen_run(run_id):
             return prev
         number = prev.version + 1
@@ -294,7 +333,7 @@ class VersionedTable:
         added = self._count(folder, schema)
         return self._commit(prev, operation=operation, parameters={"mode": "Append"},
                             schema=schema, partition_columns=prev.partition_columns,
-                            properties=prev.properties, folders=prev.folders + [folder],
+                            properties=prev.properties, added=[folder], removed=[],
                             write_id=write_id, has_changes=has_changes,
                             row_count=prev.row_count + added, run_id=run_id,
                             commit_time=commit_time)
@@ -308,7 +347,7 @@ class VersionedTable:
         return self._commit(prev, operation="ADD COLUMNS",
                             parameters={"columns": f"{name} {data_type}"}, schema=schema,
                             partition_columns=prev.partition_columns, properties=prev.properties,
-                            folders=prev.folders, write_id=None, has_changes=False,
+                            added=[], removed=[], write_id=None, has_changes=False,
                             row_count=prev.row_count, run_id=None, commit_time=commit_time)
 
     def set_properties(self, properties: dict, *, commit_time=None) -> Version:
@@ -319,10 +358,31 @@ class VersionedTable:
         return self._commit(prev, operation="SET TBLPROPERTIES",
                             parameters={"properties": json.dumps(properties, sort_keys=True)},
                             schema=prev.schema, partition_columns=prev.partition_columns,
-                            properties=props, folders=prev.folders, write_id=None,
+                            properties=props, added=[], removed=[], write_id=None,
                             has_changes=False, row_count=prev.row_count, run_id=None,
                             commit_time=commit_time)
 
+    def _partition_folders(self, folders: list) -> DataFrame:
+        """The innermost folders below data folders, with their partition, number of files and bytes; no file is opened."""
+        return (self._files(folders).groupBy(_innermost("path").alias("leaf")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+                .withColumn("partition", F.regexp_replace("leaf", "^[^/]*/?", "")))
+
+    def _cut_out(self, prev: Version, leaves: set[str]) -> tuple[list, list, list]:
+        """Take innermost folders out of a version: their paths, the folders that it loses and those that it gains instead."""
+        writes = {leaf.split("/")[0] for leaf in leaves}
+        lost = [f for f in prev.folders if _below_write(f) in leaves or _below_write(f) in writes]
+        parents = {_below_write(f).split("/")[0]: f.removesuffix(_below_write(f)) for f in lost}
+        found = [r.leaf for r in self._partition_folders(lost).collect()] if lost else []
+        paths = {leaf: parents[leaf.split("/")[0]] + leaf for leaf in found}
+        return [p for leaf, p in paths.items() if leaf in leaves], lost, [p for leaf, p in paths.items() if leaf not in leaves]
+
+    def _affected(self, prev: Version, matched: Column) -> tuple[list, list, list]:
+        """What to rewrite for the rows where ``matched`` is true, as from ``_cut_out``: their partitions, or all of a table without any."""
+        if not prev.partition_columns:
+            return prev.folders, prev.folders, []
+        rows = self._read_folders(prev.folders, prev.schema, _innermost_of_row().alias(WRITE_FOLDER))
+        return self._cut_out(prev, {r[0] for r in rows.where(matched).select(F.col(f"`{WRITE_FOLDER}`")).distinct().collect()})
+
     def _tag(self, rows: DataFrame, change_type: str, number: int, commit_time) -> DataFrame:
         """Add the change type, commit version and commit time to change rows."""
         return self._tag_keep(rows.withColumn("_change_type", F.lit(change_type)), number, commit_time)
@@ -334,18 +394,19 @@ class VersionedTable:
         All assignments and the predicate see the row as it was before the
         update, as in ``UPDATE t SET ... WHERE ...``.
         """
-        prev = self._fresh_latest()
+        prev = self._newest()
         if prev is None:
             raise VersionError(f"no versioned table at {self.root}")
         if self._seen_run(run_id):
             return prev
         number = prev.version + 1
         schema = prev.schema
-        old = self._read_folders(prev.folders, schema)
         matched = F.lit(True) if where is None else F.coalesce(_as_column(where), F.lit(False))
         unknown = set(assignments) - set(schema.fieldNames())
         if unknown:
             raise ValueError(f"unknown columns {sorted(unknown)}")
+        rewritten, lost, kept = self._affected(prev, matched)
+        old = self._read_folders(rewritten, schema)
         new_values = {name: _as_column(expr).cast(schema[name].dataType) for name, expr in assignments.items()}
         updated = old.select(*[
             F.when(matched, new_values[f.name]).otherwise(F.col(f.name)).alias(f.name)
@@ -365,7 +426,7 @@ class VersionedTable:
         return self._commit(prev, operation="UPDATE",
                             parameters={"predicate": str(where), "set": json.dumps(sorted(assignments))},
                             schema=schema, partition_columns=prev.partition_columns,
-                            properties=prev.properties, folders=[folder], write_id=write_id,
+                            properties=prev.properties, added=[*kept, folder], removed=lost, write_id=write_id,
                             has_changes=has_changes, row_count=prev.row_count, run_id=run_id,
                             commit_time=commit_time)
 
@@ -379,15 +440,16 @@ class VersionedTable:
 
     def delete(self, where: Column | str, *, commit_time=None, run_id: str | None = None) -> Version:
         """Remove rows where ``where`` is true; rows where it is null stay."""
-        prev = self._fresh_latest()
+        prev = self._newest()
         if prev is None:
             raise VersionError(f"no versioned table at {self.root}")
         if self._seen_run(run_id):
             return prev
         number = prev.version + 1
         schema = prev.schema
-        old = self._read_folders(prev.folders, schema)
         matched = F.coalesce(_as_column(where), F.lit(False))
+        rewritten, lost, kept = self._affected(prev, matched)
+        old = self._read_folders(rewritten, schema)
         write_id = self._new_write_id(number)
         folder = self._write_data(old.where(~matched), write_id, prev.partition_columns)
         has_changes = False
@@ -396,10 +458,40 @@ class VersionedTable:
             has_changes = True
         return self._commit(prev, operation="DELETE", parameters={"predicate": str(where)},
                             schema=schema, partition_columns=prev.partition_columns,
-                            properties=prev.properties, folders=[folder], write_id=write_id,
-                            has_changes=has_changes, row_count=self._count(folder, schema),
+                            properties=prev.properties, added=[*kept, folder], removed=lost, write_id=write_id,
+                            has_changes=has_changes, row_count=prev.row_count - old.count() + self._count(folder, schema),
                             run_id=run_id, commit_time=commit_time)
 
+    def compact(self, *, file_bytes: int = FILE_BYTES, commit_time=None) -> Version:
+        """Join small data files into files of about ``file_bytes``, as a new version with the same rows.
+
+        Only partitions that end up with fewer files are rewritten, and of these only the
+        folders whose files are small on average. Readers see the old files or the
+        new ones. Where nothing can be joined, no version is made.
+        """
+        prev = self.latest()
+        aim = F.ceil(F.sum("bytes") / file_bytes).cast("int")
+        small = self._partition_folders(prev.folders).where(F.col("bytes") < F.col("files") * file_bytes)
+        plan = (small.groupBy("partition").agg(F.collect_list("leaf").alias("leaves"), F.sum("files").alias("files"), aim.alias("aim"))
+                .where("files > aim").collect())
+        if not plan:
+            return prev
+        rewritten, lost, kept = self._cut_out(prev, {leaf for r in plan for leaf in r.leaves})
+        aims = self.spark.createDataFrame([(leaf, r.aim) for r in plan for leaf in r.leaves], "leaf string, aim int")
+        place = F.struct(_innermost_of_row().alias("leaf"), F.col("_metadata.row_index").alias("row"))
+        rows = self._read_folders(rewritten, prev.schema, place.alias(WRITE_FOLDER))
+        place = F.col(f"`{WRITE_FOLDER}`")
+        # All rows of a partition with the same number go to one task, so it gets at most as many files as it has numbers.
+        spread = rows.join(aims, place["leaf"] == aims["leaf"]).withColumn(WRITE_FOLDER, F.pmod(place["row"], aims["aim"]))
+        partitions = [rows[f"`{c}`"] for c in prev.partition_columns]
+        spread = spread.repartition(sum(r.aim for r in plan), *partitions, place).select(*[rows[f"`{c}`"] for c in prev.schema.fieldNames()])
+        write_id = self._new_write_id(prev.version + 1)
+        folder = self._write_data(spread, write_id, prev.partition_columns)
+        return self._commit(prev, operation="OPTIMIZE", parameters={"fileBytes": file_bytes}, schema=prev.schema,
+                            partition_columns=prev.partition_columns, properties=prev.properties, added=[*kept, folder],
+                            removed=lost, write_id=write_id, has_changes=False, row_count=prev.row_count, run_id=None,
+                            commit_time=commit_time)
+
     def merge(self, source: DataFrame, on: list[str], *, commit_time=None, run_id: str | None = None) -> Version:
         """Update the rows whose keys ``source`` has, insert its other rows and keep the rest, as one new version.
 
@@ -428,7 +520,7 @@ class VersionedTable:
             changed = pairs.where(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).select(F.inline(images))
             self._write_changes(self._tag_keep(changed, number, commit_time), write_id)
         return self._commit(prev, operation="MERGE", parameters={"on": json.dumps(on)}, schema=schema,
-                            partition_columns=prev.partition_columns, properties=prev.properties, folders=[folder],
+                            partition_columns=prev.partition_columns, properties=prev.properties, added=[folder], removed=prev.folders,
                             write_id=write_id, has_changes=prev.change_feed_on, row_count=self._count(folder, schema),
                             run_id=run_id, commit_time=commit_time)
 
@@ -445,7 +537,8 @@ class VersionedTable:
             back = self._read_folders(past.folders, past.schema).withColumn("_change_type", F.lit("insert"))
             self._write_changes(self._tag_keep(gone.unionByName(back, allowMissingColumns=True), number, commit_time), write_id)
         return self._commit(prev, operation="RESTORE", parameters={"version": version}, schema=past.schema,
-                            partition_columns=past.partition_columns, properties=prev.properties, folders=past.folders,
+                            partition_columns=past.partition_columns, properties=prev.properties,
+                            added=sorted(set(past.folders) - set(prev.folders)), removed=sorted(set(prev.folders) - set(past.folders)),
                             write_id=write_id, has_changes=prev.change_feed_on, row_count=past.row_count, run_id=None,
                             commit_time=commit_time)
 
@@ -453,35 +546,31 @@ class VersionedTable:
 
     def changes(self, start: int, end: int | None = None) -> DataFrame:
         """Change rows of versions ``start`` to ``end`` inclusive (``end`` defaults to latest)."""
-        rows = self._history_rows()
-        if not rows:
-            raise VersionError(f"no versioned table at {self.root}")
-        last = rows[-1].version
+        latest = self.latest()
+        last = latest.version
         end = last if end is None else end
         if start < 0 or start > end or end > last:
             raise VersionError(f"change range {start}..{end} is outside versions 0..{last}")
+        rows = self._versions(F.col("version").between(start, end))
         for v in rows:
-            if start <= v.version <= end and not v.change_feed_on:
+            if not v.change_feed_on:
                 raise VersionError(f"the change feed was off at version {v.version}")
-        schema = rows[-1].schema
-        change_schema = StructType(schema.fields + [
+        change_schema = StructType(latest.schema.fields + [
             StructField("_change_type", _parse_datatype_string("string")),
             StructField("_commit_version", _parse_datatype_string("bigint")),
             StructField("_commit_timestamp", _parse_datatype_string("timestamp"))])
-        folders = [f"{self.changes_dir}/{WRITE_FOLDER}={v.write_id}" for v in rows
-                   if start <= v.version <= end and v.has_changes]
+        folders = [f"{self.changes_dir}/{WRITE_FOLDER}={v.write_id}" for v in rows if v.has_changes]
         return self._read_folders(folders, change_schema)
 
     def changes_between(self, start_time: dt.datetime, end_time: dt.datetime | None = None) -> DataFrame:
         """Change rows between two times: the first version at or after ``start_time``
         through the last version at or before ``end_time``."""
-        rows = self._history_rows()
         start_time = _naive_utc(start_time)
-        after = [v for v in rows if v.timestamp >= start_time]
+        after = self._versions(F.col("timestamp") >= F.lit(start_time.replace(tzinfo=dt.timezone.utc)))
         if not after:
             raise VersionError(f"no version was committed at or after {start_time}")
         end = None if end_time is None else self.version_at(end_time).version
-        return self.changes(after[0].version, end)
+        return self.changes(after[-1].version, end)
 
     # ------------------------------------------------------ detail, audit
 
@@ -495,6 +584,10 @@ class VersionedTable:
                 .load(list(folders))
                 .select("path", "length", "modificationTime"))
 
+    def files(self) -> DataFrame:
+        """Data files of the latest version with size and modification time."""
+        return self._files(self.latest().folders)
+
     def detail(self) -> DataFrame:
         """Format, location, partitioning, file count and size of the latest version."""
         v = self.latest()
@@ -509,26 +602,20 @@ class VersionedTable:
     def version_audit(self) -> DataFrame:
         """Per version, the data folders it added and removed and their files.
 
-        Folders are compared with the previous version (``lag`` over history);
-        each folder is then joined to its files by the folder path.
+        Each folder is joined to its files by the folder path. Where a write replaces
+        some partitions of a folder, the folder is removed and its other partitions are added.
         """
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-        w = F.lag("folders").over(Window.orderBy("version"))
-        diff = hist.select("version", "operation", "folders",
-                           F.coalesce(w, F.array().cast("array<string>")).alias("previous"))
-        changes = diff.select(
-            "version", "operation",
-            F.inline(F.array_union(
-                F.transform(F.array_except("folders", "previous"),
-                            lambda p: F.struct(F.lit("add").alias("action"), p.alias("folder"))),
-                F.transform(F.array_except("previous", "folders"),
-                            lambda p: F.struct(F.lit("remove").alias("action"), p.alias("folder"))))))
+        hist = self._stored(self.history_dir, HISTORY_SCHEMA)
+        moves = [hist.select("version", "operation", F.lit(action).alias("action"), F.explode(c).alias("folder"))
+                 for action, c in (("add", "added"), ("remove", "removed"))]
+        changes = moves[0].union(moves[1])
         all_folders = [r.folder for r in changes.select("folder").distinct().collect()]
-        files = self._files(all_folders).select(
-            F.regexp_extract("path", rf"^(.*/{WRITE_FOLDER}=[^/]+)", 1).alias("folder_uri"),
-            "path", "length")
-        keyed = changes.withColumn("folder_key", F.regexp_extract("folder", rf"({WRITE_FOLDER}=[^/]+)$", 1))
-        files = files.withColumn("folder_key", F.regexp_extract("folder_uri", rf"({WRITE_FOLDER}=[^/]+)$", 1))
+        writes = {f for f in all_folders if "/" not in _below_write(f)}
+        single = [f for f in all_folders if f not in writes and f.removesuffix(_below_write(f)) + _below_write(f).split("/")[0] not in writes]
+        # A file belongs to the folder of its write and to that of its partition.
+        owners = F.array_distinct(F.array(_innermost("path"), F.substring_index(_innermost("path"), "/", 1)))
+        files = self._files([*writes, *single]).select("path", "length", F.explode(owners).alias("folder_key"))
+        keyed = changes.withColumn("folder_key", F.regexp_extract("folder", f".*/({WRITE_FOLDER}=.*)$", 1))
         return (keyed.join(files, "folder_key", "left")
                 .select("version", "operation", "action", "folder", "path", "length")
                 .orderBy("version", "action", "path"))
@@ -567,7 +654,7 @@ class VersionedTable:
         target._commit(None, operation="SHALLOW CLONE", parameters={"source": self.root,
                                                                     "sourceVersion": str(src.version)},
                        schema=src.schema, partition_columns=src.partition_columns,
-                       properties=src.properties, folders=list(src.folders), write_id=None,
+                       properties=src.properties, added=src.folders, removed=[], write_id=None,
                        has_changes=False, row_count=src.row_count, run_id=None,
                        commit_time=commit_time)
         return target
@@ -585,10 +672,7 @@ class VersionedTable:
 
     def _published(self) -> list[str]:
         """Names of the views that follow this table."""
-        try:
-            return [r.name for r in self.spark.read.schema("name string").parquet(self.published_dir).distinct().collect()]
-        except AnalysisException:
-            return []
+        return [r.name for r in self._stored(self.published_dir, "name string").distinct().collect()]
 
     def _owns_view(self, name: str) -> bool:
         """Whether the catalog still has the view, and under this name no other table's."""
@@ -614,7 +698,7 @@ class VersionedTable:
             for f in v.schema.fields:
                 typ = f.dataType.simpleString()
                 src = f"`{f.name}`" if f.name in present else "NULL"
-                if f.name in v.partition_columns and typ == "string":
+                if f.name in v.partition_columns:
                     src = _partition_text(f.name)
                 cols.append(f"CAST({src} AS {typ}) AS `{f.name}`")
             if present:

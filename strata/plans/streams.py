@@ -7,6 +7,9 @@ once everything available is processed, and returns what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,11 @@ from strata.operators.versioning import VersionedTable
 from strata.plans.traffic import (DEFAULT_AS_OF, ENVELOPE_KEEP, POSITION_FIELDS,
                                   append_snapshot)
 from strata.functions.times import utc_timestamp
-from strata.session import fresh_folder
+from strata.session import fresh_folder, run_token
 from strata.streaming.hourly_traffic import read_hourly_traffic, start_hourly_traffic
 from strata.streaming.ingest import (daily_views, live_counts, message_stream,
                                      read_sink, read_sink_files, run_ingest, start_batch_history,
-                                     start_ingest)
+                                     start_ingest, table_growth)
 from strata.streaming.latest import start_latest_positions
 from strata.streaming.publish import run_publish
 
@@ -74,6 +77,47 @@ def stream_batch_history(spark: SparkSession, data_dir: str, pattern: str = MESS
     return table.history().select("version", "timestamp", "operation", "run_id", "row_count")
 
 
+def message_table_growth(spark: SparkSession, source: str, days: Iterable[dt.date], deliver: Callable[[dt.date], None]) -> DataFrame:
+    """The growth of the message table while ``deliver`` brings its days one by one, each also stored in a new database."""
+    root = fresh_folder(spark, "growing_messages")
+    database = f"messages_{run_token()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/{database}.db'")
+    return table_growth(spark, source, f"{root}/bronze", days, deliver, database)
+
+
+def files_per_day(table: VersionedTable, column: str) -> DataFrame:
+    """The number of data files that each arrival day has now."""
+    day = F.regexp_extract("path", "/ingest_day=([^/]*)/", 1).cast("date")
+    return table.files().groupBy(day.alias("ingest_day")).agg(F.count("*").alias(column))
+
+
+def message_table_compaction(spark: SparkSession, source: str, pattern: str = MESSAGES_FILE,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Stream messages into a table split by day, join its small files, and let the stream go on.
+
+    One row per day with its rows and its data files before and after.
+    """
+    root = fresh_folder(spark, "compacted_messages")
+    table = VersionedTable(spark, root)
+
+    def stream() -> None:
+        start_batch_history(message_stream(spark, source, pattern, files_per_batch), table, f"{root}/_checkpoint",
+                            partition_by=["ingest_day"]).awaitTermination()
+
+    stream()
+    before = saved_counts(files_per_day(table, "files_before"))
+    table.compact()
+    after = saved_counts(files_per_day(table, "files_after"))
+    stream()
+    rows = table.read().groupBy("ingest_day").agg(F.count("*").alias("row_count"))
+    return rows.join(before, "ingest_day").join(after, "ingest_day").select("ingest_day", "row_count", "files_before", "files_after")
+
+
+def saved_counts(per_day: DataFrame) -> DataFrame:
+    """One row per day, fixed as it is now."""
+    return per_day.sparkSession.createDataFrame(per_day.collect(), per_day.schema)
+
+
 def state_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "published_states")
     run_publish(spark, data_dir, f"{root}/messages", f"{root}/rejects", RESPONSES_FILE)

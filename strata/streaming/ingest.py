@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +97,42 @@ def daily_views(spark: SparkSession, sink: str, prefix: str) -> DataFrame:
                                  "day_stamp string, row_count bigint")
 
 
+def store_day(spark: SparkSession, sink: str, day: dt.date, database: str, prefix: str = "state_messages") -> str:
+    """Store one day of the sink in the catalog as ``<database>.<prefix>_<yyyyMMdd>`` and return that name.
+
+    Later sessions of the same catalog read it, late messages of the day included.
+    It reads only the day's folder and holds no copy of the rows.
+    """
+    name = f"{database}.{prefix}_{day:%Y%m%d}"
+    columns = ", ".join(f"`{c}`" for c in INGEST_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{sink}` WHERE ingest_day = DATE'{day}'")
+    return name
+
+
+def table_growth(spark: SparkSession, source: str, sink: str, days: Iterable[dt.date],
+                 deliver: Callable[[dt.date], None], database: str) -> DataFrame:
+    """Fill the sink day by day through one stream and query it after every day.
+
+    ``deliver`` puts a day's messages below ``source``; it is called for the next day
+    once the day before can be queried. One row per day says how many rows the day
+    and the whole sink then have and when the newest arrived. Every day is stored
+    in ``database``. An error of the stream or of a query ends the job.
+    """
+    query = start_ingest(message_stream(spark, source), sink, available_now=False)
+    grown = []
+    try:
+        for day in days:
+            deliver(day)
+            query.processAllAvailable()
+            store_day(spark, sink, day, database)
+            now = read_sink(spark, sink).agg(F.count_if(F.col("ingest_day") == F.lit(day)), F.count("*"), F.max(F.unix_micros("enqueuedTime"))).first()
+            grown.append((day, *now))
+    finally:
+        query.stop()
+    return (spark.createDataFrame(grown, "ingest_day date, day_rows bigint, total_rows bigint, newest bigint")
+            .withColumn("newest", F.timestamp_micros("newest")))
+
+
 def live_counts(spark: SparkSession, query: StreamingQuery, sink: str,
                 poll_seconds: float = 0.5) -> list[int]:
     """Count the sink's committed rows between micro-batches until the stream stops."""
@@ -118,15 +156,16 @@ def batch_run_id(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
 
 
 def start_batch_history(messages: DataFrame, table: VersionedTable, checkpoint: str,
-                        *, available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch to a versioned table as its own version.
+                        *, available_now: bool = True, partition_by: list | None = None) -> StreamingQuery:
+    """Append each micro-batch to a versioned table as its own version; ``partition_by`` counts for a new table.
 
     The stream's and the batch's ids are recorded as the version's run id, so
     a micro-batch that Spark replays after a failure is recognised and adds
     nothing, while batches of other streams are never taken for it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, run_id=batch_run_id(batch, checkpoint, batch_id), operation="STREAMING UPDATE")
+        table.append(batch, run_id=batch_run_id(batch, checkpoint, batch_id), operation="STREAMING UPDATE",
+                     partition_by=partition_by)
 
     writer = (decode_messages(messages).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -149,4 +188,11 @@ SELECT strftime(CAST(timezone('UTC', enqueuedTime) AS DATE), '%Y%m%d') AS day_st
 FROM state_messages GROUP BY 1
 """
 
+TABLE_GROWTH_SQL = """
+SELECT CAST(timezone('UTC', enqueuedTime) AS DATE) AS ingest_day, count(*) AS day_rows,
+       CAST(sum(count(*)) OVER (ORDER BY CAST(timezone('UTC', enqueuedTime) AS DATE)) AS BIGINT) AS total_rows,
+       max(enqueuedTime) AS newest
+FROM state_messages GROUP BY 1
+"""
+
 MESSAGE_COUNT_SQL = "SELECT count(*) AS row_count FROM state_messages"

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from strata.functions.times import utc_date
 from strata.operators.versioning import VersionedTable
 from strata.plans import streams, traffic
 from strata.session import fresh_folder
 from strata.streaming.ingest import (DAILY_COUNTS_SQL, INGESTED_MESSAGES_SQL, MESSAGE_COUNT_SQL,
-                                     message_stream, read_sink, run_ingest, start_batch_history)
+                                     decode_messages, message_stream, read_sink, run_ingest,
+                                     start_batch_history, table_growth)
 from strata.streaming.latest import merge_latest
 from tests.conftest import assert_same_rows
 
@@ -54,6 +58,43 @@ def test_batch_history_records_each_batch_once(spark, small):
     assert table.read().count() == 2 * rows
 
 
+def test_days_stay_readable_in_later_sessions(spark, small, tmp_path):
+    messages = spark.read.parquet(f"{small}/state_messages.parquet")
+    days = [dt.date(2025, 9, 3), dt.date(2025, 9, 4)]
+
+    def deliver(day):
+        messages.where(utc_date("enqueuedTime") == F.lit(day)).write.mode("append").parquet(f"{tmp_path}/incoming")
+
+    (tmp_path / "incoming").mkdir()
+    spark.sql(f"CREATE DATABASE stored_days LOCATION '{tmp_path}/stored_days.db'")
+    try:
+        grown = table_growth(spark, f"{tmp_path}/incoming", f"{tmp_path}/sink", days, deliver, "stored_days").orderBy("ingest_day").collect()
+        assert grown[1].total_rows == grown[0].day_rows + grown[1].day_rows > grown[0].total_rows > 0
+        later = spark.newSession()
+        for row in grown:
+            assert later.table(f"stored_days.state_messages_{row.ingest_day:%Y%m%d}").count() == row.day_rows
+    finally:
+        spark.sql("DROP DATABASE stored_days CASCADE")
+
+
+def test_a_stream_goes_on_after_compaction(spark, small, tmp_path):
+    messages = spark.read.parquet(f"{small}/state_messages.parquet")
+    table = VersionedTable(spark, f"{tmp_path}/table")
+
+    def arrive(rows):
+        rows.write.mode("append").parquet(f"{tmp_path}/incoming")
+        start_batch_history(message_stream(spark, f"{tmp_path}/incoming"), table, f"{tmp_path}/checkpoint", partition_by=["ingest_day"]).awaitTermination()
+
+    arrive(messages)
+    arrive(messages)
+    reader = table.read()
+    table.compact()
+    assert reader.count() == 2 * messages.count()  # still reads the old files
+    arrive(messages)
+    assert table.read().count() == 3 * messages.count()
+    assert table.read().exceptAll(decode_messages(messages.union(messages).union(messages))).count() == 0
+
+
 def test_publish_stream_splits_messages_and_rejects(spark, odd):
     root = fresh_folder(spark, "published")
     from strata.streaming.publish import run_publish

@@ -111,3 +111,63 @@ def test_restore_reads_the_old_files(spark, tmp_path):
     with pytest.raises(VersionError):
         table.restore(9)
     assert table.latest().version == 2
+
+
+def by_region(spark, *rows):
+    return spark.createDataFrame(list(rows), "id int, region string")
+
+
+def test_writes_leave_partitions_without_a_matching_row_alone(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/parts")
+    table.create(by_region(spark, (1, "a+b %é/="), (2, "a+b %é/="), (3, "007"), (4, None)), partition_by=["region"], properties={CHANGE_FEED_PROPERTY: "true"})
+
+    def files():
+        return {r.path for r in table._files(table.latest().folders).collect()}
+
+    first = files()
+    table.update({"id": "id + 10"}, "id = 2")
+    assert len(first & files()) == 2
+    table.delete("region IS NULL")
+    assert len(first & files()) == 1 and table.latest().row_count == 3
+    assert {tuple(r) for r in table.read().collect()} == {(1, "a+b %é/="), (12, "a+b %é/="), (3, "007")}
+    table.update({"region": "'moved'"}, "id = 3")
+    assert {tuple(r) for r in table.read().collect()} == {(1, "a+b %é/="), (12, "a+b %é/="), (3, "moved")}
+    before = files()
+    table.delete("id = 99")
+    assert before <= files() and table.latest().row_count == 3
+    assert table.read(0).count() == 4 and table.read(1).count() == 4
+    assert sorted((r.id, r._change_type) for r in table.changes(1).collect()) == [
+        (2, "update_preimage"), (3, "update_postimage"), (3, "update_preimage"), (4, "delete"), (12, "update_postimage")]
+
+
+def test_history_rows_hold_only_what_a_version_changes(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/small")
+    for n in range(4):
+        table.append(numbers(spark, n))
+    assert [(len(r.added), len(r.removed)) for r in table.history().collect()] == [(1, 0)] * 4
+    assert len(table.latest().folders) == 4 and len(table.version(1).folders) == 2
+
+
+def test_a_history_that_cannot_be_read_is_no_new_table(spark, tmp_path):
+    (tmp_path / "broken" / "history").mkdir(parents=True)
+    (tmp_path / "broken" / "history" / "part-0.parquet").write_text("not a Parquet file, made up for the test")
+    with pytest.raises(Exception):
+        VersionedTable(spark, f"{tmp_path}/broken").create(numbers(spark, 1))
+
+
+@pytest.mark.parametrize("partition_by", [[], ["region"]])
+def test_compaction_joins_files_and_keeps_rows(spark, tmp_path, partition_by):
+    table = VersionedTable(spark, f"{tmp_path}/compacted")
+    for n in range(3):
+        table.append(by_region(spark, (n, "x"), (n, "x"), (n, None)), partition_by=partition_by)
+    table.append(by_region(spark, (9, "alone")))
+    table.publish("compacted_table")
+    try:
+        before = sorted(table.read().collect(), key=str)
+        table.compact()
+        assert sorted(table.read().collect(), key=str) == before == sorted(spark.table("compacted_table").collect(), key=str)
+        assert table._files(table.latest().folders).count() == (3 if partition_by else 1)
+        assert table.compact().version == table.latest().version == 4  # nothing left to join
+        assert sorted(table.read(3).collect(), key=str) == before
+    finally:
+        spark.sql("DROP VIEW compacted_table")
