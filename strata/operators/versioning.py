@@ -151,7 +151,7 @@ class VersionedTable:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
 
     def _versions(self, where: Column | None = None, newest: int | None = None) -> list[Version]:
         """Committed versions as stored now, newest first; history is metadata with one row per version."""
@@ -171,9 +171,13 @@ class VersionedTable:
 
     def _folders_at(self, number: int) -> list[str]:
         """Data folders added up to a version and not removed since."""
-        steps = self._stored(self.history_dir, HISTORY_SCHEMA).where(F.col("version") <= number)
-        moves = [steps.select("version", F.explode(c).alias("folder"), F.lit(c == "added").alias("present")) for c in ("added", "removed")]
-        present = moves[0].union(moves[1]).groupBy("folder").agg(F.max_by("present", "version").alias("present"))
+        def moves(column: str, present: bool) -> Column:
+            return F.transform(column, lambda folder: F.struct(folder.alias("folder"), F.lit(present).alias("present")))
+
+        # A few small files: one task reads them without a shuffle.
+        steps = self._stored(self.history_dir, HISTORY_SCHEMA).where(F.col("version") <= number).coalesce(1)
+        steps = steps.select("version", F.inline(F.concat(moves("added", True), moves("removed", False))))
+        present = steps.groupBy("folder").agg(F.max_by("present", "version").alias("present"))
         return sorted(r.folder for r in present.where("present").collect())
 
     def _seen_run(self, run_id: str | None) -> bool:
