@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.state import ENVELOPE_SCHEMA, body_text
 from strata.functions.times import utc_date
 from strata.operators.versioning import VersionedTable
+from strata.sources.tables import stream_files
 
 INGEST_COLUMNS = ["body", "partition", "offset", "sequenceNumber", "enqueuedTime",
                   "partitionKey", "ingest_day"]
@@ -22,10 +23,10 @@ INGEST_COLUMNS = ["body", "partition", "offset", "sequenceNumber", "enqueuedTime
 def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     """Messages arriving as Parquet files in ``folder``, with the broker envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return stream_files(reader, folder, pattern)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

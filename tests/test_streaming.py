@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc_date
@@ -14,7 +16,7 @@ from strata.streaming.ingest import (DAILY_COUNTS_SQL, INGESTED_MESSAGES_SQL, ME
                                      decode_messages, message_stream, read_sink, run_ingest,
                                      start_batch_history, table_growth)
 from strata.streaming.latest import merge_latest
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of_spark
 
 
 def test_ingest_matches_input(spark, odd):
@@ -133,3 +135,13 @@ def test_latest_merge_ignores_late_and_replayed(spark):
 
 def test_traffic_job_matches_latest(spark, odd):
     assert_same_rows(streams.traffic_stream_to_snapshot(spark, odd), odd, traffic.LATEST_POSITION_SQL)
+
+
+@pytest.mark.parametrize("job", [
+    streams.hourly_traffic_by_country,
+])
+def test_a_table_of_several_files_is_streamed_whole(spark, small, tmp_path, job):
+    for table in ("state_messages", "api_responses"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    whole = Counter(rows_of_spark(job(spark, small)))
+    assert whole and Counter(rows_of_spark(job(spark, str(tmp_path)))) == whole
