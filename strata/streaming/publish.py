@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.traffic import api_states, unusable_responses
+from strata.sources.tables import stream_files
 
 RESPONSE_SCHEMA = "response_id bigint, polled_at timestamp, status_code int, body string"
 
 
 def response_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    return spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
+    return stream_files(spark.readStream.schema(RESPONSE_SCHEMA), folder, pattern)
 
 
 def state_messages(responses: DataFrame) -> DataFrame:

@@ -143,6 +143,7 @@ def test_traffic_job_matches_latest(spark, odd):
     streams.message_files_direct_read,
     streams.state_message_ingest,
     streams.state_messages_daily_tables,
+    streams.state_publish_stream,
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, small, tmp_path, job):
     for table in ("state_messages", "api_responses"):
