@@ -144,6 +144,7 @@ def test_traffic_job_matches_latest(spark, odd):
     streams.state_message_ingest,
     streams.state_messages_daily_tables,
     streams.state_publish_stream,
+    streams.traffic_stream_to_snapshot,
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, small, tmp_path, job):
     for table in ("state_messages", "api_responses"):
