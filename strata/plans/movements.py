@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc_date
+from strata.llm.storage import saved
 from strata.operators.positions import with_date_position
 from strata.plans.traffic import PARSED_STATES_SQL, parse_typed
 from strata.session import fresh_folder
@@ -16,8 +18,7 @@ from strata.sources.tables import read_table
 EARTH_RADIUS_KM = 6371
 AIRPORT_RADIUS_KM = 50
 
-_BAND = 0.5  # degrees of latitude per band of the search grid
-_REACH = math.degrees(AIRPORT_RADIUS_KM / EARTH_RADIUS_KM)  # the search radius in degrees; less than a band
+_DENSE = 9  # a search starts closer when a cell of the grid holds more than so many airports
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -26,54 +27,79 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _band(latitude: Column) -> Column:
-    return F.floor((latitude + 90) / _BAND).cast("int")
+class _Grid:
+    """Cells of which a place's own and the neighbouring ones hold everything within ``radius_km``, also across the date line and the poles."""
 
+    def __init__(self, radius_km: float):
+        self.reach = math.degrees(radius_km / EARTH_RADIUS_KM)
+        self.height = 1.1 * self.reach  # degrees of latitude per band of cells
 
-def _cells_in(band: Column) -> Column:
-    """How many cells go round the earth in a band, each at least as wide as the search radius seen from this or a neighbouring band."""
-    furthest = F.greatest(F.abs((band - 1) * _BAND - 90), F.abs((band + 2) * _BAND - 90))
-    width = F.degrees(F.asin(F.least(F.sin(F.radians(F.lit(_REACH))) / F.cos(F.radians(furthest)), F.lit(1.0))))
-    return F.when(furthest + _REACH >= 90, 1).otherwise(F.floor(360 / width)).cast("int")
+    def band(self, latitude: Column) -> Column:
+        return F.floor((latitude + 90) / self.height).cast("int")
 
+    def cells_in(self, band: Column) -> Column:
+        """How many cells go round the earth in a band, each at least as wide as the radius seen from this or a neighbouring band."""
+        furthest = F.greatest(F.abs((band - 1) * self.height - 90), F.abs((band + 2) * self.height - 90))
+        width = F.degrees(F.asin(F.least(F.sin(F.radians(F.lit(self.reach))) / F.cos(F.radians(furthest)), F.lit(1.0))))
+        return F.when(furthest + self.reach >= 90, 1).otherwise(F.floor(360 / width)).cast("int")
 
-def _cell(longitude: Column, band: Column) -> Column:
-    return F.floor((longitude + 180) / 360 * _cells_in(band)).cast("int")
+    def cell(self, longitude: Column, band: Column, shift: int = 0) -> Column:
+        return F.pmod(F.floor((longitude + 180) / 360 * self.cells_in(band)).cast("int") + shift, self.cells_in(band))
 
+    def placed(self, spots: DataFrame) -> DataFrame:
+        """Add the ``band`` and ``cell`` in which each spot lies."""
+        return spots.withColumn("band", self.band(F.col("lat"))).withColumn("cell", self.cell(F.col("lon"), F.col("band")))
 
-def nearest_airports(places: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``ident`` and ``distance_km`` of the nearest airport within ``AIRPORT_RADIUS_KM``; both are null if there is none.
 
-    Airports lie in one cell of a grid each, and every place looks into its own and the
-    neighbouring cells, across the date line and the poles too. Equal distances go to the
-    smallest ``id``. Equal rows of ``places`` become one.
-    """
-    around = F.explode(F.array(*[_band(F.col("latitude")) + i for i in (-1, 0, 1)])).alias("band")
-    cells = F.array_distinct(F.array(*[F.pmod(_cell(F.col("longitude"), F.col("band")) + i, _cells_in(F.col("band"))) for i in (-1, 0, 1)]))
+def _nearest_within(places: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct place with the nearest spot within the radius; ``ident`` and ``distance_km`` are null if there is none."""
+    grid = _Grid(radius_km)
+    around = F.explode(F.array(*[grid.band(F.col("latitude")) + i for i in (-1, 0, 1)])).alias("band")
+    cells = F.array_distinct(F.array(*[grid.cell(F.col("longitude"), F.col("band"), i) for i in (-1, 0, 1)]))
     looking = places.select("*", around).select("*", F.explode(cells).alias("cell"))
-    spots = airports.select("id", F.col("ident").alias("airport"), F.col("latitude_deg").alias("lat"), F.col("longitude_deg").alias("lon"), _band(F.col("latitude_deg")).alias("band"))
-    spots = spots.withColumn("cell", F.pmod(_cell(F.col("lon"), F.col("band")), _cells_in(F.col("band"))))
     away = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    found = looking.join(spots, ["band", "cell"], "left").withColumn("away", away)
-    nearest = F.min(F.when(F.col("away") <= AIRPORT_RADIUS_KM, F.struct("away", "id", "airport"))).alias("nearest")
+    found = looking.join(grid.placed(spots), ["band", "cell"], "left").withColumn("away", away)
+    nearest = F.min(F.when(F.col("away") <= radius_km, F.struct("away", "id", "airport"))).alias("nearest")
     return found.groupBy(*places.columns).agg(nearest).select(*places.columns, F.col("nearest.airport").alias("ident"), F.col("nearest.away").alias("distance_km"))
 
 
+def nearest_airports(places: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``ident`` and ``distance_km`` of the nearest airport within ``AIRPORT_RADIUS_KM``; both are null if there is none.
+
+    Equal distances go to the smallest ``id``. Equal rows of ``places`` become one. Where
+    airports lie close together, places first look for one nearby, and only those that
+    find none look three times as far, so that few airports are compared with each place.
+    """
+    spots = airports.groupBy(F.col("latitude_deg").alias("lat"), F.col("longitude_deg").alias("lon")).agg(F.min(F.struct("id", "ident")).alias("first"))
+    spots = spots.select("lat", "lon", "first.id", F.col("first.ident").alias("airport"))
+    fullest = _Grid(AIRPORT_RADIUS_KM).placed(spots).groupBy("band", "cell").count().agg(F.max("count")).first()[0] or 0
+    closer = 0
+    while fullest > _DENSE ** (closer + 1):
+        closer += 1
+    near = []
+    for step in range(closer, 0, -1):
+        searched = saved(_nearest_within(places, spots, AIRPORT_RADIUS_KM / 3 ** step), "nearest_airports")
+        near.append(searched.where("distance_km is not null"))
+        places = searched.where("distance_km is null").select(*places.columns)
+    return functools.reduce(DataFrame.unionByName, near, _nearest_within(places, spots, AIRPORT_RADIUS_KM))
+
+
 def ground_changes(states: DataFrame) -> DataFrame:
     """Landings and take-offs: states on the ground next after one in the air, and the reverse.
 
     ``states`` has ``icao24``, ``time_position``, ``longitude``, ``latitude`` and
     ``on_ground``; rows with a null are ignored. Of several states of one moment, one on
     the ground counts, then the smallest latitude and longitude. States are compared
-    within a day, and each day's first one with the last of the aircraft's day before,
-    so that no task holds all states of a busy aircraft.
+    within a day; then only the changes and each day's first and last state are compared
+    across days, so that no task holds all states of a busy aircraft.
     """
     state = F.min(F.struct((~F.col("on_ground")).alias("in_air"), "latitude", "longitude")).alias("state")
     states = states.dropna().groupBy("icao24", "time_position").agg(state).select("icao24", "time_position", "state.*", utc_date("time_position").alias("day"))
-    days = states.groupBy("icao24", "day").agg(F.max_by("in_air", "time_position").alias("last"))
-    days = days.select("icao24", "day", F.lag("last").over(Window.partitionBy("icao24").orderBy("day")).alias("day_before"))
-    before = F.coalesce(F.lag("in_air").over(Window.partitionBy("icao24", "day").orderBy("time_position")), "day_before")
-    compared = states.join(days, ["icao24", "day"]).withColumn("before", before)
+    in_day = Window.partitionBy("icao24", "day").orderBy("time_position")
+    states = states.select("*", F.lag("in_air").over(in_day).alias("before"), F.lead("in_air").over(in_day).alias("after"))
+    kept = states.where("before is null or after is null or before <> in_air")
+    before = F.coalesce("before", F.lag("in_air").over(Window.partitionBy("icao24").orderBy("time_position")))
+    compared = kept.withColumn("before", before)
     return compared.where("before <> in_air").select("icao24", "time_position", F.when(F.col("in_air"), "takeoff").otherwise("landing").alias("movement"), "longitude", "latitude")
 
 

@@ -44,7 +44,8 @@ def parse_typed(messages: DataFrame, fields: list[str] | None = None,
     """
     keep = ENVELOPE_KEEP if keep is None else keep
     text = body_text("body") if text is None else text
-    parsed = messages.select(*keep, state_elements(text).alias("_elements"))
+    # Exploding the one array keeps later filters behind it; Spark would else parse the body again for each field they test.
+    parsed = messages.select(*keep, F.explode(F.array(state_elements(text))).alias("_elements"))
     return parsed.select(*keep, *state_typed_columns(F.col("_elements"), fields))
 
 

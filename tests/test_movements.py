@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.transforms import join_suffixed
-from strata.plans import employees, flights, movements, streams
+from strata.plans import employees, flights, movements, streams, traffic
 from strata.streaming.hourly_traffic import HOURLY_TRAFFIC_SQL, read_hourly_traffic, start_hourly_traffic
 from strata.streaming.ingest import message_stream
 from tests.conftest import assert_same_rows
@@ -52,6 +52,28 @@ def test_nearest_airport_across_the_date_line_and_the_poles(spark):
     assert found == expected and found[300] == "first twin" and found[301] is None
 
 
+def test_few_airports_are_compared_where_they_lie_close(spark, monkeypatch):
+    compared = []
+    search = movements._nearest_within
+
+    def counted(places, spots, radius_km):
+        compared.append((radius_km, places.count()))
+        return search(places, spots, radius_km)
+
+    monkeypatch.setattr(movements, "_nearest_within", counted)
+    grid = spark.range(2500).select("id", F.col("id").cast("string").alias("ident"), (F.floor(F.col("id") / 50) / 100.0).cast("double").alias("latitude_deg"), (F.col("id") % 50 / 100.0).alias("longitude_deg"))
+    places = spark.range(400).select((F.col("id") / 1000.0).alias("latitude"), F.lit(0.2).alias("longitude"))
+    near = movements.nearest_airports(places, grid)
+    assert near.where("distance_km < 1").count() == 400
+    assert compared[-1] == (movements.AIRPORT_RADIUS_KM, 0)  # all found theirs in a closer search
+
+
+def test_a_body_is_parsed_once_however_many_fields_are_tested(spark, small):
+    states = traffic.parse_typed(spark.read.parquet(f"{small}/state_messages.parquet"), ["icao24", "time_position", "on_ground"], keep=[])
+    plan = states.dropna()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_counts_go_on_after_a_restart(spark, odd, tmp_path):
     messages = spark.read.parquet(f"{odd}/state_messages.parquet")
     parts = messages.withColumn("part", F.pmod(F.xxhash64("offset"), F.lit(4)))
