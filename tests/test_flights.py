@@ -87,3 +87,18 @@ def test_silver_plan_broadcasts_airports(spark, small, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_hub_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(flights, "GOLD_TASK_ROWS", 1000)
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 < 9, "HUB").otherwise(F.col("id").cast("string")).alias("origin"), "id")
+    per_task = flights.by_origin(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < 4000
+
+
+@pytest.mark.parametrize("job, sql", [
+    (flights.drop_external_table_keeps_data, flights.ROWS_AFTER_DROP_SQL),
+])
+def test_gold_is_whole_when_many_tasks_write_it(spark, odd, monkeypatch, job, sql):
+    monkeypatch.setattr(flights, "GOLD_TASK_ROWS", 100)
+    assert_same_rows(job(spark, odd), odd, sql)
