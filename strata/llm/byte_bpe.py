@@ -40,6 +40,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p
 
 COMMON_CHUNKS = 1 << 21
 COMMON_BYTES = 128
+TEXT_TOGETHER = 1 << 23  # bytes of text that a task has cut into chunks at a time
 LONG_PIECE = 64  # parts from which all pairs of the lowest rank merge in one step where that is safe
 TOKEN_BUCKETS = 1 << 15
 
@@ -167,7 +168,7 @@ def common_chunks(docs: DataFrame) -> DataFrame:
     """The keys of the most frequent chunks of all texts, bounded in number and in bytes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, numbers, keys in distinct_chunks(batch["text"]):
+            for _, numbers, keys in distinct_chunks(batch["text"], TEXT_TOGETHER):
                 yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(np.bincount(numbers, minlength=len(keys)))], ["key", "n"])
 
     counts = docs.select("text").mapInArrow(count, "key string, n long").where(F.octet_length("key") <= COMMON_BYTES).groupBy("key").agg(F.sum("n").alias("n"))
@@ -212,7 +213,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
         known = sent.value
         for batch in batches:
             at = 0
-            for starts, numbers, keys in distinct_chunks(pc.struct_field(batch["doc"], [place])):
+            for starts, numbers, keys in distinct_chunks(pc.struct_field(batch["doc"], [place]), TEXT_TOGETHER):
                 yield pa.RecordBatch.from_arrays([batch["doc"].slice(at, len(starts) - 1), segments(starts, numbers, keys, known)], ["doc", "segments"])
                 at += len(starts) - 1
 

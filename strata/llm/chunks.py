@@ -59,8 +59,11 @@ def distinct_chunks(texts: pa.Array, together: int = TOGETHER) -> Iterator[tuple
         keys = chunk_keys(texts.slice(at, end - at))
         distinct = keys.flatten().dictionary_encode()
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(keys).to_numpy())])
+        del keys  # as large as the texts, and not needed while the slice is worked on
         yield starts, distinct.indices.to_numpy(), distinct.dictionary
         at = end
+    # Arrow keeps freed memory for itself, and a worker process outlives its task.
+    pa.default_memory_pool().release_unused()
 
 
 class ChunkMemory:

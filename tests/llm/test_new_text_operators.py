@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,20 @@ def tokenizer(name):
     return found
 
 
+def held_mb():
+    """Memory of this process, without mapped files."""
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+
+def test_cutting_texts_leaves_no_memory_taken():
+    texts = pa.array([" ".join(f"word{i * j % 100_003}" for j in range(2000)) for i in range(2000)])
+    pa.default_memory_pool().release_unused()
+    before = held_mb()
+    for _ in chunks.distinct_chunks(texts):
+        pass
+    assert held_mb() - before < texts.nbytes / 2 ** 20 / 2
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_chunks_give_the_ids_of_whole_texts(name):
     texts = made_up_texts(5000)
