state_json_encode: type the fields in code that Java compiles

Symptom: state_json_encode took 738 CPU seconds per GB of messages, though it only parses and rewrites short texts.
Evidence: Spark's generated method had 9,635 bytes, and Java interprets methods above 8,000. The filter on the array's size also parsed each body a second time.
Fix: Each field now checks its JSON type in one short comparison, and the query parses bodies through the step that parse_typed already had, once per message. Other queries that read typed fields share the shorter checks. All values stay the same.
Effect: at 1 GB of input CPU 947 -> 474 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 80 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4222 -> 2424 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 105 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 914 -> 469 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 76 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,9 +43,6 @@ ENVELOPE_SCHEMA = (
     "enqueuedTime timestamp, partitionKey string"
 )
 
-_INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_NUMBER_KINDS = _INT_KINDS + ["FLOAT", "DOUBLE"]
-
 
 def body_text(body: Column | str = "body") -> Column:
     """A binary message body as text. Malformed UTF-8 does not fail here; such a body parses to nulls."""
@@ -78,22 +75,22 @@ def state_elements(text: Column | str) -> Column:
 
 
 def _typed(element: Column, spark_type: str) -> Column:
-    kind = F.schema_of_variant(element)
-    if spark_type == "string":
-        return F.when(kind == "STRING", F.variant_get(element, "$", "string"))
-    if spark_type == "boolean":
-        return F.when(kind == "BOOLEAN", F.variant_get(element, "$", "boolean"))
-    if spark_type == "double":
-        is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-        return F.when(is_number, F.try_variant_get(element, "$", "double"))
+    """The element as ``spark_type``; null unless its JSON type fits.
+
+    Kept to few steps per field: Java leaves a method of more than 8,000 bytes
+    uncompiled, and Spark puts the code of all 17 fields into one.
+    """
+    kind = F.schema_of_variant(element)  # of a JSON number: BIGINT, DECIMAL(p,s) or DOUBLE
+    if spark_type in ("string", "boolean"):
+        return F.when(kind == spark_type.upper(), element.cast(spark_type))
+    if spark_type == "double":  # texts and booleans would cast too; objects and arrays do not
+        return F.when(kind.isin("STRING", "BOOLEAN"), None).otherwise(element.try_cast("double"))
     if spark_type in ("int", "bigint"):
-        return F.when(kind.isin(*_INT_KINDS), F.try_variant_get(element, "$", spark_type))
+        return F.when(kind == "BIGINT", element.try_cast(spark_type))
     if spark_type == "timestamp":
-        seconds = F.when(kind.isin(*_INT_KINDS), F.try_variant_get(element, "$", "bigint"))
-        return epoch_to_timestamp(seconds)
+        return epoch_to_timestamp(element.try_cast("bigint"), where=kind == "BIGINT")
     if spark_type.startswith("array"):
-        of_integers = [f"ARRAY<{k}>" for k in [*_INT_KINDS, "VOID"]]
-        return F.when(kind.isin(*of_integers), F.try_variant_get(element, "$", spark_type))
+        return F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), element.try_cast(spark_type))
     raise ValueError(f"unsupported state field type {spark_type}")
 
 

@@ -13,13 +13,17 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _in_range(seconds: Column) -> Column:
-    return F.when(seconds.between(*_EPOCH_RANGE), seconds)
+def _in_range(seconds: Column, where: Column | None = None) -> Column:
+    fits = seconds.between(*_EPOCH_RANGE)
+    return F.when(fits if where is None else where & fits, seconds)
 
 
-def epoch_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds (integral) to a timestamp instant; null and years outside 1 to 9999 give null."""
-    return F.timestamp_seconds(_in_range(col_of(seconds)))
+def epoch_to_timestamp(seconds: Column | str, where: Column | None = None) -> Column:
+    """Epoch seconds (integral) to a timestamp instant; null and years outside 1 to 9999 give null.
+
+    So do rows for which ``where`` is not true, if it is given.
+    """
+    return F.timestamp_seconds(_in_range(col_of(seconds), where))
 
 
 def epoch_to_utc_text(seconds: Column | str) -> Column:

@@ -36,6 +36,12 @@ def parse_text(messages: DataFrame) -> DataFrame:
     return messages.select(*state_text_columns(body_text("body")))
 
 
+def parsed_elements(messages: DataFrame, keep: list[str], text: Column) -> DataFrame:
+    """The columns in ``keep`` and the body's JSON array, parsed once per message, as ``_elements``."""
+    # Exploding the one array keeps later filters behind it; Spark would else parse the body again for each field they test.
+    return messages.select(*keep, F.explode(F.array(state_elements(text))).alias("_elements"))
+
+
 def parse_typed(messages: DataFrame, fields: list[str] | None = None,
                 keep: list[str] | None = None, text: Column | None = None) -> DataFrame:
     """Typed fields (all 17 by default) plus the envelope columns in ``keep``.
@@ -44,9 +50,7 @@ def parse_typed(messages: DataFrame, fields: list[str] | None = None,
     """
     keep = ENVELOPE_KEEP if keep is None else keep
     text = body_text("body") if text is None else text
-    # Exploding the one array keeps later filters behind it; Spark would else parse the body again for each field they test.
-    parsed = messages.select(*keep, F.explode(F.array(state_elements(text))).alias("_elements"))
-    return parsed.select(*keep, *state_typed_columns(F.col("_elements"), fields))
+    return parsed_elements(messages, keep, text).select(*keep, *state_typed_columns(F.col("_elements"), fields))
 
 
 def positions(messages: DataFrame) -> DataFrame:
@@ -90,8 +94,7 @@ def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_states(messages: DataFrame) -> DataFrame:
     """Well-formed messages re-encoded as compact positional JSON arrays."""
-    elements = messages.select("partition", "sequenceNumber",
-                               state_elements(body_text("body")).alias("_elements"))
+    elements = parsed_elements(messages, ["partition", "sequenceNumber"], body_text("body"))
     typed = elements.where(is_well_formed(F.col("_elements"))).select(
         "partition", "sequenceNumber", *state_typed_columns(F.col("_elements")))
     return typed.select("partition", "sequenceNumber", state_json().alias("body_json"))

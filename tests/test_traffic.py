@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import math
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.state import STATE_FIELDS, body_text, state_elements, state_text_columns, state_typed_columns
+from strata.functions.state import STATE_FIELDS, STATE_TYPES, body_text, state_elements, state_text_columns, state_typed_columns
 from strata.plans import traffic
 from strata.sources.tables import read_table
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -122,6 +125,35 @@ def test_json_encode_round_trips(spark, odd):
         ~F.col("body_json").rlike('"[^"]*, [^"]*"')).count() == 0
 
 
+def test_encoding_parses_once_in_code_that_java_compiles(spark, small, capsys):
+    encoded = traffic.state_json_encode(spark, small)
+    encoded.explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parseJson") == 1
+    encoded.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # Java interprets longer methods
+
+
+def test_each_field_type_takes_only_its_json_type(spark):
+    # Made up for the test: every JSON type, and numbers at the limits of each Spark type.
+    texts = ["1", "1.0", "1e999", "12345678901234567890", "0.12345678901234567", "9223372036854775807", "3000000000", "253402300800",
+             '"1.5"', '""', "true", "null", "{}", "[]", "[1, null]", "[1.0]", "[3000000000]", '["1"]']
+    kinds = ["string", "boolean", "double", "int", "timestamp", "array<int>"]
+    fields = [next(f for f in STATE_FIELDS if STATE_TYPES[f] == kind and f != "callsign") for kind in kinds]
+    bodies = [(json.dumps([None] * 17).replace("null", text),) for text in texts]
+    rows = spark.createDataFrame(bodies, "t string").select(*state_typed_columns(state_elements("t"), fields)).collect()
+    found = {text: {kind: value for kind, value in zip(kinds, row) if value is not None} for text, row in zip(texts, rows)}
+    at = dt.datetime(1970, 1, 1, 0, 0, 1)
+    assert found == {
+        "1": {"double": 1.0, "int": 1, "timestamp": at}, "1.0": {"double": 1.0}, "1e999": {"double": math.inf},
+        "12345678901234567890": {"double": 12345678901234567890.0}, "0.12345678901234567": {"double": 0.12345678901234567},
+        "9223372036854775807": {"double": 2.0 ** 63}, "3000000000": {"double": 3e9, "timestamp": dt.datetime(2065, 1, 24, 5, 20)},
+        "253402300800": {"double": 253402300800.0}, '"1.5"': {"string": "1.5"}, '""': {"string": ""}, "true": {"boolean": True},
+        "null": {}, "{}": {}, "[]": {"array<int>": []}, "[1, null]": {"array<int>": [1, None]}, "[1.0]": {}, "[3000000000]": {"array<int>": [None]}, '["1"]': {},
+    }
+
+
 def test_api_unnest_matches_python(spark, odd):
     got = Counter(rows_of_spark(traffic.api_states_unnest(spark, odd).select(
         "response_id", "position", "icao24", "time_position")))
