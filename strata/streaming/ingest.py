@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
@@ -118,16 +119,29 @@ def table_growth(spark: SparkSession, source: str, sink: str, days: Iterable[dt.
     once the day before can be queried. One row per day says how many rows the day
     and the whole sink then have and when the newest arrived. Every day is stored
     in ``database``. An error of the stream or of a query ends the job.
+
+    The sink only gains files and never changes one, so each query reads the files
+    that the queries before have not counted: all of them at first, then the new ones.
     """
     query = start_ingest(message_stream(spark, source), sink, available_now=False)
+    counted: set[str] = set()
+    rows_by_day: Counter[dt.date | None] = Counter()
+    newest = None
     grown = []
     try:
         for day in days:
             deliver(day)
             query.processAllAvailable()
             store_day(spark, sink, day, database)
-            now = read_sink(spark, sink).agg(F.count_if(F.col("ingest_day") == F.lit(day)), F.count("*"), F.max(F.unix_micros("enqueuedTime"))).first()
-            grown.append((day, *now))
+            table = read_sink(spark, sink)
+            added = {path.rsplit("/", 1)[-1] for path in table.inputFiles()} - counted
+            arrived = table.where(F.col("_metadata.file_name").isin(added)).groupBy("ingest_day").agg(
+                F.count("*").alias("row_count"), F.max(F.unix_micros("enqueuedTime")).alias("newest"))
+            for row in arrived.collect():
+                rows_by_day[row.ingest_day] += row.row_count
+                newest = max((t for t in (newest, row.newest) if t is not None), default=None)
+            counted |= added
+            grown.append((day, rows_by_day[day], rows_by_day.total(), newest))
     finally:
         query.stop()
     return (spark.createDataFrame(grown, "ingest_day date, day_rows bigint, total_rows bigint, newest bigint")

@@ -79,6 +79,42 @@ def test_days_stay_readable_in_later_sessions(spark, small, tmp_path):
         spark.sql("DROP DATABASE stored_days CASCADE")
 
 
+def test_growth_reads_each_stored_row_once(spark, tmp_path, monkeypatch):
+    # Made up for the test: early and late messages, one without a time, a repeated one, and a day that brings nothing.
+    first, second, third = (dt.date(2025, 9, n) for n in (1, 2, 3))
+    arrivals = {first: ["2025-09-01 08:00:00", "2025-09-01 08:00:00", "2025-09-02 00:30:00"], second: [],
+                third: ["2025-09-01 23:00:00", None, "2025-09-03 07:00:00"]}
+    folder = tmp_path / "a b"
+    (folder / "incoming").mkdir(parents=True)
+
+    def deliver(day):
+        if arrivals[day]:
+            rows = spark.createDataFrame([(bytearray(b"[]"), t) for t in arrivals[day]], "body binary, t string")
+            rows.select("body", F.to_timestamp("t").alias("enqueuedTime")).write.mode("append").parquet(f"{folder}/incoming")
+
+    frame, rows_read = type(spark.range(0)), []
+
+    def collect(self, collect=frame.collect):
+        found = collect(self)
+        leaves = self._jdf.queryExecution().executedPlan().collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                rows_read.append(leaf.metrics().apply("numOutputRows").value())
+        return found
+
+    monkeypatch.setattr(frame, "collect", collect)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan hides its scans
+    spark.sql(f"CREATE DATABASE growing_days LOCATION '{tmp_path}/growing_days.db'")
+    try:
+        grown = table_growth(spark, f"{folder}/incoming", f"{folder}/sink", arrivals, deliver, "growing_days").orderBy("ingest_day").collect()
+    finally:
+        spark.sql("DROP DATABASE growing_days CASCADE")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    early = dt.datetime(2025, 9, 2, 0, 30)
+    assert [tuple(r) for r in grown] == [(first, 2, 3, early), (second, 1, 3, early), (third, 1, 6, dt.datetime(2025, 9, 3, 7))]
+    assert sum(rows_read) == 6
+
+
 def test_a_stream_goes_on_after_compaction(spark, small, tmp_path):
     messages = spark.read.parquet(f"{small}/state_messages.parquet")
     table = VersionedTable(spark, f"{tmp_path}/table")
